@@ -41,4 +41,4 @@ def parse_iso_date(text: Column) -> Column:
 
 def try_parse_iso_date(text: Column) -> Column:
     """Parse a strict 'yyyy-MM-dd' value, null when it is not a valid date."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))

@@ -144,3 +144,152 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.critical_days(tables.stored_ledger(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Analytics over the stored ledger
+# ----------------------------------------------------------------------------
+
+from caudal.plans import analytics, distribution, quality  # noqa: E402
+from caudal.session import checkpoint_dir  # noqa: E402
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.stored_ledger(spark, data_dir)
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.product_catalog(spark, data_dir)
+
+
+def net_flow_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.net_flow_gap(_ledger(spark, data_dir))
+
+
+def monthly_product_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_product_flow(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def top_counterparties_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_counterparties_by_month(_ledger(spark, data_dir))
+
+
+def product_liquidity_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_liquidity_position(_ledger(spark, data_dir))
+
+
+def negative_flow_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.negative_flow_weeks(_ledger(spark, data_dir))
+
+
+def negative_flow_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.negative_flow_streaks(_ledger(spark, data_dir))
+
+
+def liquidity_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.liquidity_drawdown(_ledger(spark, data_dir))
+
+
+def counterparty_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.counterparty_share(_ledger(spark, data_dir))
+
+
+def rolling_30d_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_30d_net_flow(_ledger(spark, data_dir))
+
+
+def year_over_year_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.year_over_year_monthly_flow(_ledger(spark, data_dir))
+
+
+def weekday_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekday_flow_profile(_ledger(spark, data_dir))
+
+
+def balance_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.balance_recovery_days(_ledger(spark, data_dir))
+
+
+def counterparty_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.counterparty_net_position(_ledger(spark, data_dir))
+
+
+def business_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.business_days(_ledger(spark, data_dir))
+
+
+def idle_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.idle_business_days(_ledger(spark, data_dir))
+
+
+def net_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.net_flow_trend(_ledger(spark, data_dir))
+
+
+def net_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.net_flow_forecast(_ledger(spark, data_dir))
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return distribution.unusual_amounts(_ledger(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.approx_amount_quantiles(_ledger(spark, data_dir))
+
+
+def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.approx_distinct_counterparties(_ledger(spark, data_dir))
+
+
+def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.approx_heavy_counterparties(_ledger(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Data quality
+# ----------------------------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_primary_key(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_key(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_domain(_ledger(spark, data_dir))
+
+
+def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_bounds(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def validate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_ledger(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def counterparty_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.counterparty_name_variants(_ledger(spark, data_dir))
+
+
+def duplicate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_movements(tables.landed_lines(spark, data_dir))
+
+
+def late_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_movements(tables.landed_lines(spark, data_dir))
+
+
+def stored_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stored_id_conflicts(tables.landed_lines(spark, data_dir), _ledger(spark, data_dir))
+
+
+def landed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.landed_file_summary(tables.landed_lines(spark, data_dir))
