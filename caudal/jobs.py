@@ -293,3 +293,44 @@ def stored_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landed_file_summary(tables.landed_lines(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Jobs that write
+# ----------------------------------------------------------------------------
+
+from caudal.plans import ingestion, report_run  # noqa: E402
+from caudal.session import job_folder  # noqa: E402
+
+
+def treasury_report(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Clean the landed lines and write the six report datasets under the run date."""
+    checkpoint_dir(spark)
+    out_root = job_folder(spark, "treasury_report", data_dir)
+    return report_run.treasury_report(
+        spark, tables.landed_lines(spark, data_dir), _catalog(spark, data_dir), out_root, run_date
+    )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five dashboard datasets from the stored ledger."""
+    out_root = job_folder(spark, "dashboard_refresh", data_dir)
+    return dashboard.refresh_dashboard(spark, _ledger(spark, data_dir), _catalog(spark, data_dir), out_root)
+
+
+def partition_ledger_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored ledger partitioned by month of value date."""
+    out = job_folder(spark, "partition_ledger_by_month", data_dir) + "/movimientos_por_mes"
+    return ingestion.partition_by_month(_ledger(spark, data_dir), out)
+
+
+def export_movements_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored ledger as headered CSV in date order, read back as text."""
+    out = job_folder(spark, "export_movements_csv", data_dir) + "/movimientos_csv"
+    return ingestion.export_csv(_ledger(spark, data_dir), out)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New ids for landed lines that arrived without one."""
+    checkpoint_dir(spark)
+    return ingestion.assign_ids(tables.landed_lines(spark, data_dir), _ledger(spark, data_dir))

@@ -62,20 +62,22 @@ def first_per_key(lines: DataFrame, key: str = "id_movimiento", order=LANDED_ORD
     return mark_first(lines, key, order).where("es_primera").drop("es_primera")
 
 
-def classify_lines(raw_lines: DataFrame) -> DataFrame:
+def classify_lines(raw_lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Landed lines with NA tokens nulled, the parsed amount and the removal stage.
 
     Output columns: the landed columns with NA tokens as null, ``monto_crudo``
     (the amount text as landed), ``importe`` (decimal(15,2) or null) and
     ``motivo`` (null for a kept line, else 'duplicado', 'incompleto' or
-    'monto_invalido', the earliest stage that drops it).
+    'monto_invalido', the earliest stage that drops it).  With
+    ``deduplicate=False`` every line is taken as the first of its id (the
+    caller has already kept one line per id, as the streaming jobs do).
     """
     lines = raw_lines.select(
         *[c for c in raw_lines.columns if c not in REQUIRED + ("contraparte", "descripcion")],
         F.col("monto").alias("monto_crudo"),
         *[null_if_na_token(F.col(c)).alias(c) for c in REQUIRED + ("contraparte", "descripcion")],
     )
-    marked = mark_first(lines)
+    marked = mark_first(lines) if deduplicate else lines.withColumn("es_primera", F.lit(True))
     amount = parse_amount(F.col("monto"))
     missing = F.lit(False)
     for c in REQUIRED:
@@ -96,7 +98,7 @@ def normalized_currency(col: Column) -> Column:
     return F.upper(strip_unicode(col))
 
 
-def typed_movements(kept: DataFrame) -> DataFrame:
+def typed_movements(kept: DataFrame, keep: tuple = ()) -> DataFrame:
     """Kept lines typed and normalised into the eight ledger columns.
 
     The date is parsed with ANSI semantics, so a bad date fails the job.  The
@@ -112,18 +114,23 @@ def typed_movements(kept: DataFrame) -> DataFrame:
         normalized_currency(F.col("moneda")).alias("moneda"),
         F.col("contraparte"),
         F.col("descripcion"),
+        *[F.col(c) for c in keep],
     )
     return typed.where(F.col("fecha").isNotNull())
 
 
-def clean_ledger(classified: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The clean ledger: kept lines, typed, with nombre_producto and monto_neto."""
-    ledger = typed_movements(classified.where(F.col("motivo").isNull()))
+def clean_ledger(classified: DataFrame, catalog: DataFrame, keep: tuple = ()) -> DataFrame:
+    """The clean ledger: kept lines, typed, with nombre_producto and monto_neto.
+
+    ``keep`` names landed columns (such as archivo or recibido) to carry along.
+    """
+    ledger = typed_movements(classified.where(F.col("motivo").isNull()), keep)
     ledger = with_product_name(ledger, catalog, how="left")
     return ledger.select(
         *LEDGER_COLUMNS,
         "nombre_producto",
         signed_amount(F.col("tipo_operacion"), F.col("monto")).alias("monto_neto"),
+        *keep,
     )
 
 

@@ -45,7 +45,11 @@ def daily_flow(clean: DataFrame) -> DataFrame:
 
 def daily_report(clean: DataFrame) -> DataFrame:
     """Daily flow with the running balance per currency (starts at zero, never resets)."""
-    daily = daily_flow(clean)
+    return daily_report_from_flow(daily_flow(clean))
+
+
+def daily_report_from_flow(daily: DataFrame) -> DataFrame:
+    """Add the running balance per currency to a daily flow table."""
     return daily.withColumn(
         "saldo_acumulado", report_money(running_total("flujo_neto", ["moneda"], [F.col("fecha")]))
     )
@@ -82,7 +86,11 @@ def counterparty_ranking(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def liquidity_alerts(clean: DataFrame, currency: str = PEN) -> DataFrame:
     """Days of negative net flow in one currency, with the balance built over all its days."""
-    report = daily_report(clean)
+    return alerts_from_report(daily_report(clean), currency)
+
+
+def alerts_from_report(report: DataFrame, currency: str = PEN) -> DataFrame:
+    """Negative-flow days of one currency from a daily report, most negative first."""
     return (
         report.where((F.col("moneda") == currency) & (F.col("flujo_neto") < 0))
         .select("fecha", "flujo_neto", "saldo_acumulado", F.lit(ALERT_LABEL_REPORT).alias("estado"))
