@@ -79,7 +79,7 @@ def exact_quantiles(rows: DataFrame, groups: list[str], value: str, probs: list[
     hi = found.select(*groups, F.col("rango").alias("hi"), F.col("valor").cast("double").alias("v_hi"))
     interpolated = positions.join(lo, [*groups, "lo"]).join(hi, [*groups, "hi"]).select(
         *groups, "n", "p",
-        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.col("lo"))).alias("q"),
+        (F.col("v_lo") * (1 - (F.col("pos") - F.col("lo"))) + F.col("v_hi") * (F.col("pos") - F.col("lo"))).alias("q"),
     )
     return interpolated.groupBy(*groups, "n").pivot("p", [float(p) for p in probs]).agg(F.first("q")).select(
         *groups, "n", *[F.col(f"`{float(p)}`").alias(f"q{round(p * 100)}") for p in probs]
