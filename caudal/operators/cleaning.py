@@ -98,16 +98,20 @@ def normalized_currency(col: Column) -> Column:
     return F.upper(strip_unicode(col))
 
 
-def typed_movements(kept: DataFrame, keep: tuple = ()) -> DataFrame:
+def typed_movements(kept: DataFrame, keep: tuple = (), gate: Column | None = None) -> DataFrame:
     """Kept lines typed and normalised into the eight ledger columns.
 
     The date is parsed with ANSI semantics, so a bad date fails the job.  The
     filter on the parsed date keeps the parse in every plan, even when a
-    report reads no date column.
+    report reads no date column.  The parse sits behind ``gate`` (by default
+    "the line was kept", ``motivo`` is null): a predicate on a column
+    computed after the deduplication cannot be pushed below it, so lines
+    dropped by an earlier stage are never parsed.
     """
+    gate = F.col("motivo").isNull() if gate is None else gate
     typed = kept.select(
         F.col("id_movimiento"),
-        parse_iso_date(F.col("fecha")).alias("fecha"),
+        F.when(gate, parse_iso_date(F.col("fecha"))).alias("fecha"),
         F.col("producto_id"),
         normalized_direction(F.col("tipo_operacion")).alias("tipo_operacion"),
         F.col("importe").alias("monto"),
@@ -166,5 +170,5 @@ def last_valid_per_id(classified: DataFrame) -> DataFrame:
     for c in REQUIRED:
         valid = valid.where(F.col(c).isNotNull())
     rank = F.row_number().over(Window.partitionBy("id_movimiento").orderBy(*[F.desc(c) for c in LANDED_ORDER]))
-    latest = valid.withColumn("_rn", rank).where("_rn = 1").drop("_rn")
-    return typed_movements(latest)
+    latest = valid.withColumn("_rn", rank).where("_rn = 1")
+    return typed_movements(latest, gate=F.col("_rn") == 1)

@@ -148,3 +148,15 @@ def test_week_crosses_year_end(spark):
     from caudal.functions.dates import week_start
     got = spark.range(1).select(week_start(F.lit("2023-01-01").cast("date")).alias("w")).first().w
     assert got == dt.date(2022, 12, 26)
+
+
+def test_dropped_lines_with_bad_dates_do_not_fail(spark):
+    # Invented lines: the later copies and the bad-amount line carry impossible dates.
+    lines = [(None, "2024-03-01", 1, "ingreso", "1.00", "PEN", "A", None),
+             (None, "2024-02-30", 1, "ingreso", "2.00", "PEN", "A", None),
+             (5, "2024-03-01", 1, "ingreso", "1.00", "PEN", "A", None),
+             (5, "2024-13-30", 1, "ingreso", "2.00", "PEN", "A", None),
+             (6, "2024-99-01", 1, "ingreso", "abc", "PEN", "A", None)]
+    clean = clean_ledger(classify_lines(landed(spark, lines)), catalog(spark))
+    assert [r.flujo_neto for r in sheets.daily_report(clean).collect()] == [D("2.00")]
+    assert sheets.counterparty_ranking(clean).first().n_operaciones == 1
