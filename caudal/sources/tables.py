@@ -44,3 +44,23 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_from_mapping(spark: SparkSession, mapping: dict[int, str]) -> DataFrame:
     """Build a catalogue DataFrame from an id-to-name mapping."""
     return spark.createDataFrame(sorted(mapping.items()), CATALOG_SCHEMA)
+
+
+LEDGER_DDL = (
+    "id_movimiento BIGINT, fecha DATE, producto_id INT, tipo_operacion VARCHAR(10), monto DECIMAL(15,2), "
+    "moneda VARCHAR(3), contraparte VARCHAR(50), descripcion VARCHAR(100)"
+)
+CATALOG_DDL = "producto_id INT, nombre_producto VARCHAR(50)"
+
+
+def create_tables(spark: SparkSession, root: str, database: str = "tesoreria") -> None:
+    """Register the two stored tables as Parquet tables at root/<name>, if absent.
+
+    Keys, not-null, domain and foreign-key rules are not enforced by Parquet
+    tables; ``operators.validation`` and the load jobs check them instead.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, ddl in (("productos", CATALOG_DDL), ("movimientos", LEDGER_DDL)):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{root.rstrip('/')}/{name}'"
+        )
