@@ -41,18 +41,15 @@ def mark_first(lines: DataFrame, key: str = "id_movimiento", order=LANDED_ORDER,
     one-row aggregate.
     """
     direction = F.desc if last else F.asc
-    keyed = lines.where(F.col(key).isNotNull())
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*[direction(c) for c in order]))
-    keyed = keyed.withColumn(flag, rank == 1)
+    keyed = lines.where(F.col(key).isNotNull()).select("*", (rank == 1).alias(flag))
 
     unkeyed = lines.where(F.col(key).isNull())
-    position = F.struct(*[F.col(c) for c in order])
     pick = F.max if last else F.min
-    boundary = unkeyed.agg(pick(position).alias("_frontera"))
-    unkeyed = (
-        unkeyed.crossJoin(F.broadcast(boundary))
-        .withColumn(flag, F.struct(*[F.col(c) for c in order]) == F.col("_frontera"))
-        .drop("_frontera")
+    boundary = unkeyed.agg(pick(F.struct(*[F.col(c) for c in order])).alias("_frontera"))
+    position = F.struct(*[F.col(c) for c in order])
+    unkeyed = unkeyed.crossJoin(F.broadcast(boundary)).select(
+        *[F.col(c) for c in lines.columns], (position == F.col("_frontera")).alias(flag)
     )
     return keyed.unionByName(unkeyed)
 
@@ -72,22 +69,24 @@ def classify_lines(raw_lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     ``deduplicate=False`` every line is taken as the first of its id (the
     caller has already kept one line per id, as the streaming jobs do).
     """
+    nulled = {c: null_if_na_token(F.col(c)) for c in REQUIRED + ("contraparte", "descripcion")}
+    missing = F.lit(False)
+    for c in REQUIRED:
+        missing = missing | nulled[c].isNull()
     lines = raw_lines.select(
-        *[c for c in raw_lines.columns if c not in REQUIRED + ("contraparte", "descripcion")],
+        *[c for c in raw_lines.columns if c not in nulled],
         F.col("monto").alias("monto_crudo"),
-        *[null_if_na_token(F.col(c)).alias(c) for c in REQUIRED + ("contraparte", "descripcion")],
+        *[col.alias(c) for c, col in nulled.items()],
+        parse_amount(nulled["monto"]).alias("importe"),
+        missing.alias("_incompleto"),
     )
     marked = mark_first(lines) if deduplicate else lines.withColumn("es_primera", F.lit(True))
-    amount = parse_amount(F.col("monto"))
-    missing = F.lit(False)
-    for c in REQUIRED:
-        missing = missing | F.col(c).isNull()
     motivo = (
         F.when(~F.col("es_primera"), F.lit(DUPLICATE))
-        .when(missing, F.lit(INCOMPLETE))
-        .when(amount.isNull(), F.lit(BAD_AMOUNT))
+        .when(F.col("_incompleto"), F.lit(INCOMPLETE))
+        .when(F.col("importe").isNull(), F.lit(BAD_AMOUNT))
     )
-    return marked.withColumn("importe", amount).withColumn("motivo", motivo).drop("es_primera")
+    return marked.select(*[c for c in marked.columns if c not in ("es_primera", "_incompleto")], motivo.alias("motivo"))
 
 
 def normalized_direction(col: Column) -> Column:
