@@ -3,11 +3,11 @@
 A per-group ``percentile`` would gather each group's values (or its value
 counts) in one task; a skewed group can hold a third of all rows.  Here
 amounts are mapped to non-negative integers (cents plus an offset) and the
-value at a given rank is found digit by digit, 11 bits at a time: each round
+value at a given rank is found digit by digit, 13 bits at a time: each round
 counts, per group, the rows sharing the prefix found so far by their next
-digit (a partial aggregate, at most 2048 buckets per target), and keeps the
-bucket that holds the rank.  Five rounds resolve any decimal(15,2) amount,
-and no step holds more than one histogram of 2048 counts per target.
+digit (a partial aggregate, at most 8192 buckets per target), and keeps the
+bucket that holds the rank.  Four rounds resolve any decimal(15,2) amount,
+and no step holds more than one histogram of 8192 counts per target.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from caudal.operators.catalog import broadcast_if_small
 
 _OFFSET = 10**15  # |amount| < 10**13, so cents + offset lies in [0, 2 * 10**15) < 2**51
-_DIGIT_BITS = 11
-_SHIFTS = (44, 33, 22, 11, 0)
+_DIGIT_BITS = 13
+_SHIFTS = (39, 26, 13, 0)
 
 
 def _as_units(value: str):
