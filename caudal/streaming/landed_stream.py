@@ -264,3 +264,21 @@ class StreamIngestMovements(LandedStreamJob):
     def conflicts(self) -> DataFrame:
         return _read_batches(self.spark, self.path("conflictos"), LEDGER_DDL).drop(BATCH)
 
+
+
+STREAM_LATE_QUARANTINE_SQL = (
+    "WITH clean AS ("
+    + landed_reports.CLEAN_MOVEMENTS_SQL.replace(
+        "k.contraparte, k.descripcion, p.nombre_producto,",
+        "k.contraparte, k.descripcion, p.nombre_producto, k.recibido,",
+    )
+    + """)
+SELECT fecha, moneda,
+       CAST(SUM(CASE WHEN tipo_operacion = 'ingreso' THEN monto ELSE 0 END) AS DECIMAL(38,2)) AS total_ingresos,
+       CAST(SUM(CASE WHEN tipo_operacion = 'egreso' THEN monto ELSE 0 END) AS DECIMAL(38,2)) AS total_egresos,
+       CAST(SUM(monto_neto) AS DECIMAL(38,2)) AS flujo_neto, COUNT(id_movimiento) AS n_operaciones
+FROM clean WHERE NOT coalesce(datediff('day', fecha, CAST(timezone('UTC', recibido) AS DATE)) > 7, false)
+GROUP BY fecha, moneda
+"""
+)
+"""Final result of the late-quarantine stream: daily flow of the clean rows that are not late."""
