@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators import cleaning
-from caudal.plans import dashboard, landed_reports, stored_reports
+from caudal.plans import analytics, dashboard, distribution, ingestion, landed_reports, quality, report_run, stored_reports
+from caudal.session import checkpoint_dir, job_folder
 from caudal.sources import tables
 from caudal.sources.landed import read_movements as _null_na_tokens
 
@@ -150,8 +151,6 @@ def critical_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analytics over the stored ledger
 # ----------------------------------------------------------------------------
 
-from caudal.plans import analytics, distribution, quality  # noqa: E402
-from caudal.session import checkpoint_dir  # noqa: E402
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,8 +298,6 @@ def landed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs that write
 # ----------------------------------------------------------------------------
 
-from caudal.plans import ingestion, report_run  # noqa: E402
-from caudal.session import job_folder  # noqa: E402
 
 
 def treasury_report(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:

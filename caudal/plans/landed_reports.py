@@ -214,7 +214,7 @@ def report_sheets(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# Reference SQL for the clean ledger (DuckDB dialect).  It states stages 1-4
+# Equivalent SQL for the clean ledger (DuckDB dialect).  It states stages 1-4
 # with the same NA tokens, amount pattern and white space as the operators.
 SQL_NA_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 _SQL_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

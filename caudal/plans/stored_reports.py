@@ -6,7 +6,7 @@ and codes are compared exactly (case and spaces matter).  Net flow adds
 included, so it need not equal inflow minus outflow.  Every plan aggregates
 before any window, so windows run over daily series bounded by the calendar.
 
-Each report has a reference SQL text (DuckDB dialect, tables as views under
+Each report has an equivalent SQL text (DuckDB dialect, tables as views under
 their names) stating the same result, used by the tests.
 """
 
@@ -30,7 +30,7 @@ def _tipo():
 def _monto():
     return F.col("monto")
 
-# Signed amount and exact half-up mean in the reference SQL.
+# Signed amount and exact half-up mean in the equivalent SQL.
 SQL_SIGNED = "CASE WHEN tipo_operacion = 'ingreso' THEN monto ELSE -monto END"
 SQL_INFLOW = "CAST(SUM(CASE WHEN tipo_operacion = 'ingreso' THEN monto ELSE 0 END) AS DECIMAL(38,2))"
 SQL_OUTFLOW = "CAST(SUM(CASE WHEN tipo_operacion = 'egreso' THEN monto ELSE 0 END) AS DECIMAL(38,2))"
