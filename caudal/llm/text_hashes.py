@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 """Text that one step works on; a longer document is a step of its own."""
 
 _RANDOM = np.random.default_rng(7)

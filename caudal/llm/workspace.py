@@ -63,15 +63,19 @@ def components(links: DataFrame) -> DataFrame:
     return labels.join(smallest, "parent").select("node", "component")
 
 
-def tiled(rows: DataFrame, group: str, row_id: str, weight: Column, max_rows: int, max_weight: int) -> DataFrame:
+def tiled(
+    rows: DataFrame, group: str, row_id: str, weight: Column, max_rows: int, max_weight: int, needed: Column | None = None
+) -> DataFrame:
     """Deal the rows of each group to tiles so that every two rows of a group meet in a tile.
 
     A group within both bounds is one tile.  A larger one is split by hash
     into blocks, and each row goes to the tiles of its block with every
     block; ``low`` and ``high`` name a tile's blocks and ``block`` the row's own.
+    Groups of one row are left out, and so are those where ``needed`` holds for none.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
-    sizes = sizes.where("rows > 1").select(
+    wanted = F.max(needed) if needed is not None else F.lit(True)
+    sizes = rows.groupBy(group).agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"), wanted.alias("wanted"))
+    sizes = sizes.where("rows > 1 and wanted").select(
         group, F.greatest(F.ceil(F.col("rows") / max_rows), F.ceil(F.col("weight") / max_weight), F.lit(1)).alias("blocks")
     )
     dealt = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(row_id), F.col("blocks")))
