@@ -10,7 +10,9 @@ last window can be short.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from caudal.llm.workspace import saved
 END_OF_DOCUMENT = 1
 """Token id that closes every document."""
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 """Words whose ids a worker remembers before it starts afresh."""
 
 TOKENS = "doc_id long, part int, part_start long, doc_tokens long, ids binary"
@@ -46,10 +48,7 @@ class WordEncoder:
         self.words: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.asarray(e.ids, dtype="<u4").tobytes()
-            for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -74,9 +73,15 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that they share its words."""
+    return WordEncoder(path)
+
+
 def _tokenized(tokenizer_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, start = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.asarray([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -200,6 +201,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         length *= 2
 
 
+@lru_cache(maxsize=1)
+def piece_model(path: str) -> PieceModel:
+    """One model for all tasks of a worker process, so that they share its words."""
+    return PieceModel(path)
+
+
 def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, its piece ``ids``, their number and whether decoding them gives the text back.
 
@@ -208,7 +215,7 @@ def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path)
+        model = piece_model(model_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 rows = batch.slice(at, 2000)
