@@ -32,7 +32,7 @@ KEY_HASHES = 6
 MISS = 1e-8
 """Chance that no key joins two sets which are just similar enough."""
 
-TILE_ROWS, TILE_BYTES = 4096, 24_000_000
+TILE_ROWS, TILE_BYTES = 1000, 24_000_000
 
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, keys binary"
 

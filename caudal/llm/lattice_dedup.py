@@ -31,7 +31,7 @@ PROBES = 4
 SCALE = 0.75
 """Lattice steps per unit of distance; a larger value makes smaller cells, for very large collections."""
 
-TILE_ROWS = 4096
+TILE_ROWS = 500
 
 
 def _shortest_vectors() -> np.ndarray:
