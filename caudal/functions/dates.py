@@ -35,10 +35,11 @@ def utc_date(ts: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """Parse 'yyyy-MM-dd'; under ANSI mode an unparseable value fails the job."""
-    return F.to_date(text, "yyyy-MM-dd")
+    """Parse 'yyyy-MM-dd'; an unparseable value fails the job, whatever the session's ANSI setting."""
+    bad = F.raise_error(F.concat(F.lit("Not a date (yyyy-MM-dd): "), text)).cast("date")
+    return F.when(text.isNotNull(), F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), bad))
 
 
 def try_parse_iso_date(text: Column) -> Column:
     """Parse a strict 'yyyy-MM-dd' value, null when it is not a valid date."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caudal.schema import INFLOW, OUTFLOW, REPORT_MONEY
 
 # A decimal number: optional sign, digits with at most one point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def signed_amount(direction: Column, amount: Column) -> Column:
@@ -65,7 +65,7 @@ def parse_amount(text: Column, pad: str = r"[ \t]") -> Column:
     rounded to cents with halves away from zero; one that needs more than 13
     integer digits is null.
     """
-    trimmed = F.regexp_replace(text, rf"^{pad}+|{pad}+$", "")
+    trimmed = F.regexp_replace(text, rf"^{pad}+|{pad}+\z", "")
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("decimal(15,2)"))
 
 

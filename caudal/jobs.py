@@ -246,6 +246,14 @@ def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame
     return distribution.approx_heavy_counterparties(_ledger(spark, data_dir))
 
 
+def monthly_liquidity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_liquidity_by_product(_ledger(spark, data_dir))
+
+
+def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.counterparty_concentration(_ledger(spark, data_dir))
+
+
 # ----------------------------------------------------------------------------
 # Data quality
 # ----------------------------------------------------------------------------
@@ -290,6 +298,10 @@ def stored_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stored_id_conflicts(tables.landed_lines(spark, data_dir), _ledger(spark, data_dir))
 
 
+def landed_volume_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.landed_volume_by_branch(tables.landed_lines(spark, data_dir))
+
+
 def landed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landed_file_summary(tables.landed_lines(spark, data_dir))
 

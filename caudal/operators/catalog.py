@@ -1,7 +1,7 @@
 """Product catalogue joins.
 
-The catalogue is a small dimension.  Joins broadcast it only after checking
-its row count, and fall back to a shuffle join beyond the bound.
+The joins carry no hint: Spark broadcasts the catalogue while it is below its
+size threshold, and shuffles both sides beyond it.
 """
 
 from __future__ import annotations
@@ -9,37 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-"""Largest dimension (rows) that a join will broadcast to every executor."""
-
-
-_checked_sources: dict[tuple, bool] = {}
-
-
-def _within_bound(df: DataFrame, max_rows: int) -> bool:
-    """Whether df has at most max_rows rows; counted once per set of source files.
-
-    The count stops early (``limit``), and its answer is remembered for a
-    frame read from files, keyed by those files and the bound, so repeated
-    plans over the same catalogue do not recount it.
-    """
-    try:
-        files = tuple(sorted(df.inputFiles()))
-    except Exception:  # frames built in memory have no files
-        files = ()
-    key = (files, max_rows) if files else None
-    if key is not None and key in _checked_sources:
-        return _checked_sources[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _checked_sources[key] = small
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark df for broadcast when it holds at most max_rows rows, else leave it to the planner."""
-    return F.broadcast(df) if _within_bound(df, max_rows) else df
-
 
 def names_by_id(catalog: DataFrame) -> DataFrame:
     """One row per producto_id with its smallest name (null when it has none)."""
@@ -61,4 +30,4 @@ def with_product_name(df: DataFrame, catalog: DataFrame, how: str = "left", one_
     """
     names = names_by_id(catalog) if one_name_per_id else distinct_catalog(catalog)
     names = names.where(F.col("producto_id").isNotNull())
-    return df.join(broadcast_if_small(names), on="producto_id", how=how)
+    return df.join(names, on="producto_id", how=how)

@@ -100,7 +100,7 @@ def normalized_currency(col: Column) -> Column:
 def typed_movements(kept: DataFrame, keep: tuple = (), gate: Column | None = None) -> DataFrame:
     """Kept lines typed and normalised into the eight ledger columns.
 
-    The date is parsed with ANSI semantics, so a bad date fails the job.  The
+    A date that cannot be parsed fails the job.  The
     filter on the parsed date keeps the parse in every plan, even when a
     report reads no date column.  The parse sits behind ``gate`` (by default
     "the line was kept", ``motivo`` is null): a predicate on a column

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.operators.catalog import broadcast_if_small
 
 _OFFSET = 10**15  # |amount| < 10**13, so cents + offset lies in [0, 2 * 10**15) < 2**51
 _DIGIT_BITS = 13
@@ -37,7 +36,7 @@ def values_at_ranks(rows: DataFrame, groups: list[str], value: str, targets: Dat
     mask = (1 << _DIGIT_BITS) - 1
     for shift in _SHIFTS:
         state = state.checkpoint()
-        wanted = broadcast_if_small(state.select(*groups, "_prefijo").distinct())
+        wanted = state.select(*groups, "_prefijo").distinct()
         level = units.select(
             *groups,
             F.shiftright("_u", shift + _DIGIT_BITS).alias("_prefijo"),

@@ -63,9 +63,9 @@ def drawdown_summary(series: DataFrame, by: list[str], date: str, balance: str)
     with_fall = series.withColumn("_caida", peak - F.col(balance))
     return with_fall.groupBy(*by).agg(
         F.min(balance).alias("saldo_minimo"),
-        F.min_by(date, F.struct(F.col(balance), F.col(date))).alias("fecha_minimo"),
+        F.min_by(date, F.when(F.col(balance).isNotNull(), F.struct(F.col(balance), F.col(date)))).alias("fecha_minimo"),
         F.max("_caida").alias("caida_maxima"),
-        F.min_by(date, F.struct(-F.col("_caida"), F.col(date))).alias("fecha_caida"),
+        F.min_by(date, F.when(F.col(balance).isNotNull(), F.struct(-F.col("_caida"), F.col(date)))).alias("fecha_caida"),
     )
 
 

@@ -3,7 +3,7 @@ counts and heavy hitters.
 
 They trade a stated error for never holding a whole group: Spark's
 percentile_approx keeps a Greenwald-Khanna summary per group and
-approx_count_distinct a HyperLogLog++ sketch, both merged across partitions;
+theta_sketch_agg a sample of hashed values, both merged across partitions;
 heavy hitters use Misra-Gries summaries of k counters per partition.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 QUANTILE_ACCURACY = 10_000
 """percentile_approx accuracy: rank error at most n / accuracy (0.01% of the group)."""
 
-DISTINCT_RSD = 0.01
-"""approx_count_distinct relative standard deviation (1%, 2**14 registers)."""
+DISTINCT_ENTRIES = 14
+"""Log2 of the values a distinct-count sketch keeps: up to 16,384 the count is exact, beyond it the error is about 1%."""
 
 
 def approx_quantiles(rows: DataFrame, groups: list[str], value: str, probs: list[float]) -> DataFrame:
@@ -35,11 +35,11 @@ def approx_quantiles(rows: DataFrame, groups: list[str], value: str, probs: list
     )
 
 
-def approx_distinct(rows: DataFrame, groups: list[str], value: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(rows: DataFrame, groups: list[str], value: str, entries: int = DISTINCT_ENTRIES) -> DataFrame:
     """Exact row count and approximate distinct non-null values per group."""
     return rows.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_filas"),
-        F.approx_count_distinct(value, rsd).alias("n_distintos"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, entries)), F.lit(0)).cast("long").alias("n_distintos"),
     )
 
 

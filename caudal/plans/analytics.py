@@ -401,18 +401,19 @@ def net_flow_trend(ledger: DataFrame, origin: str = "2019-01-01", currencies=CUR
         F.col("moneda").isin(*currencies) & F.col("fecha").isNotNull() & F.col("flujo_neto").isNotNull()
     ).select("moneda", F.datediff("fecha", F.lit(origin).cast("date")).cast("double").alias("x"),
              F.col("flujo_neto").cast("double").alias("y"))
-    means = daily.groupBy("moneda").agg(F.count(F.lit(1)).alias("n_dias"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"))
+    means = daily.groupBy("moneda").agg(F.count(F.lit(1)).alias("n_dias"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"),
+                                         (F.min("y") < F.max("y")).alias("_varia"))
     centred = daily.join(means, "moneda").select(
-        "moneda", "n_dias", "_mx", "_my", (F.col("x") - F.col("_mx")).alias("dx"), (F.col("y") - F.col("_my")).alias("dy")
+        "moneda", "n_dias", "_mx", "_my", "_varia", (F.col("x") - F.col("_mx")).alias("dx"), (F.col("y") - F.col("_my")).alias("dy")
     )
-    sums = centred.groupBy("moneda", "n_dias", "_mx", "_my").agg(
+    sums = centred.groupBy("moneda", "n_dias", "_mx", "_my", "_varia").agg(
         F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
     )
     enough = (F.col("n_dias") >= 2) & (F.col("sxx") > 0)
     slope = F.when(enough, F.col("sxy") / F.col("sxx"))
-    r2 = F.when(enough & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
+    r2 = F.when(enough & F.col("_varia"), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
     return sums.select(
         "moneda", "n_dias", slope.alias("pendiente"),
         F.when(enough, F.col("_my") - slope * F.col("_mx")).alias("intercepto"),
@@ -420,26 +421,23 @@ def net_flow_trend(ledger: DataFrame, origin: str = "2019-01-01", currencies=CUR
     )
 
 
-def net_flow_forecast(ledger: DataFrame, horizon_days: int = 28, history_weeks: int = 26,
-                      currencies=CURRENCIES) -> DataFrame:
+def net_flow_forecast(ledger: DataFrame, horizon_days: int = 28, currencies=CURRENCIES) -> DataFrame:
     """Forecast daily net flow and balance for the next ``horizon_days`` per currency.
 
     Method: the expected flow of a future date is the mean net flow of the
-    same weekday over the last ``history_weeks`` weeks of history (calendar
-    days without movements count as zero flow), plus the fitted linear trend
-    of that window's daily flows.  The projected balance starts from the
+    same weekday over the whole history (calendar days without movements count
+    as zero flow), plus the fitted linear trend of all daily flows.  The projected balance starts from the
     last running balance and adds the forecasts.  All inputs are daily
     aggregates, so the work after the first aggregation is bounded by the
     calendar.
     """
     position = liquidity_position(ledger).where(F.col("moneda").isin(*currencies) & F.col("fecha").isNotNull())
     last = position.groupBy("moneda").agg(
-        F.max("fecha").alias("_ultima"), F.max_by("saldo_acumulado", "fecha").alias("_saldo_final")
+        F.min("fecha").alias("_primera"), F.max("fecha").alias("_ultima"), F.max_by("saldo_acumulado", "fecha").alias("_saldo_final")
     )
-    window_days = history_weeks * 7
-    # Every calendar day of the history window, with zero flow on days without movements.
+    # Every calendar day of the history, with zero flow on days without movements.
     calendar = last.select(
-        "moneda", "_ultima", F.explode(F.sequence(F.date_sub("_ultima", window_days - 1), F.col("_ultima"))).alias("fecha")
+        "moneda", "_ultima", F.explode(F.sequence("_primera", "_ultima")).alias("fecha")
     )
     history = calendar.join(position.select("moneda", "fecha", "flujo_neto_dia"), ["moneda", "fecha"], "left").select(
         "moneda", "fecha", F.coalesce(F.col("flujo_neto_dia").cast("double"), F.lit(0.0)).alias("y"),
@@ -470,3 +468,50 @@ def net_flow_forecast(ledger: DataFrame, horizon_days: int = 28, history_weeks:
         "moneda", "fecha", "dia_semana", "flujo_pronosticado",
         F.round(F.col("_saldo_final").cast("double") + cumulative, 2).alias("saldo_proyectado"),
     )
+
+
+def monthly_liquidity_by_product(ledger: DataFrame) -> DataFrame:
+    """Month-end balance per product id and currency, without gaps up to the latest month of all of them."""
+    position = product_liquidity_position(ledger)
+    month = F.trunc("fecha", "month").alias("_mes")
+    ends = position.groupBy("producto_id", "moneda", month).agg(F.max_by("saldo_acumulado", "fecha").alias("_saldo"))
+    latest = ends.agg(F.max("_mes").alias("_ultimo"))
+    first = ends.groupBy("producto_id", "moneda").agg(F.min("_mes").alias("_primero")).crossJoin(latest)
+    months = first.select(
+        "producto_id", "moneda", F.explode(F.sequence("_primero", "_ultimo", F.expr("interval 1 month"))).alias("_mes")
+    )
+    upto = Window.partitionBy("producto_id", "moneda").orderBy("_mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = months.join(ends, ["producto_id", "moneda", "_mes"], "left")
+    return filled.select(
+        "producto_id", "moneda", month_label(F.col("_mes")).alias("mes"),
+        F.last("_saldo", ignorenulls=True).over(upto).alias("saldo_fin_mes"),
+    )
+
+
+MONTHLY_LIQUIDITY_BY_PRODUCT_SQL = f"""
+WITH p AS ({PRODUCT_LIQUIDITY_POSITION_SQL}),
+k AS (SELECT producto_id, moneda, min(fecha) AS a FROM p GROUP BY 1, 2),
+m AS (SELECT producto_id, moneda, CAST(unnest(generate_series(date_trunc('month', a), (SELECT max(fecha) FROM p), INTERVAL 1 MONTH)) AS DATE) AS d FROM k)
+SELECT m.producto_id, m.moneda, strftime(d, '%Y-%m') AS mes, arg_max(saldo_acumulado, fecha) AS saldo_fin_mes
+FROM m JOIN p ON p.producto_id = m.producto_id AND p.moneda = m.moneda AND p.fecha < d + INTERVAL 1 MONTH GROUP BY 1, 2, 3
+"""
+
+
+def counterparty_concentration(ledger: DataFrame) -> DataFrame:
+    """Herfindahl index of counterparty volume per month and currency: 1 is a single counterparty."""
+    rows = ledger.dropna(subset=["fecha", "moneda", "contraparte", "monto"])
+    volumes = rows.groupBy(month_label(F.col("fecha")).alias("mes"), "moneda", "contraparte").agg(F.sum("monto").alias("_volumen"))
+    size, total = F.col("_volumen").cast("double"), F.sum("_volumen")
+    return volumes.groupBy("mes", "moneda").agg(
+        F.count("*").alias("n_contrapartes"), report_money(total).alias("volumen_total"),
+        F.when(total != 0, F.sum(size * size) / (total.cast("double") * total.cast("double"))).alias("indice_herfindahl"),
+    )
+
+
+COUNTERPARTY_CONCENTRATION_SQL = """
+WITH v AS (SELECT strftime(fecha, '%Y-%m') AS mes, moneda, contraparte, SUM(monto) AS v FROM movimientos
+           WHERE fecha IS NOT NULL AND moneda IS NOT NULL AND contraparte IS NOT NULL AND monto IS NOT NULL GROUP BY 1, 2, 3)
+SELECT mes, moneda, COUNT(*) AS n_contrapartes, CAST(SUM(v) AS DECIMAL(38,2)) AS volumen_total,
+       CASE WHEN SUM(v) <> 0 THEN SUM(CAST(v AS DOUBLE) * CAST(v AS DOUBLE)) / (CAST(SUM(v) AS DOUBLE) * CAST(SUM(v) AS DOUBLE)) END AS indice_herfindahl
+FROM v GROUP BY 1, 2
+"""

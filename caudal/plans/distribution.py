@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.dates import month_label
-from caudal.operators.catalog import broadcast_if_small
 from caudal.operators.quantiles import exact_quantiles
 from caudal.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 
@@ -30,7 +29,7 @@ def unusual_amounts(ledger: DataFrame, fence: float = OUTLIER_FENCE) -> DataFram
         (F.col("q25") - F.lit(fence) * iqr).alias("limite_inferior"),
         (F.col("q75") + F.lit(fence) * iqr).alias("limite_superior"),
     )
-    joined = rows.join(broadcast_if_small(limits), groups)
+    joined = rows.join(limits, groups)
     amount = F.col("monto").cast("double")
     return joined.where((amount < F.col("limite_inferior")) | (amount > F.col("limite_superior"))).select(
         "id_movimiento", "producto_id", "moneda", "monto", "limite_inferior", "limite_superior"

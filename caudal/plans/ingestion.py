@@ -17,12 +17,11 @@ from pyspark.sql import types as T
 from caudal.functions.dates import month_label, try_parse_iso_date
 from caudal.functions.money import parse_amount
 from caudal.functions.text import null_if_empty
-from caudal.operators.catalog import broadcast_if_small
 from caudal.operators.cleaning import classify_lines, last_valid_per_id
 from caudal.schema import CURRENCIES, DIRECTIONS, LANDED_ORDER, LEDGER_COLUMNS, LEDGER_SCHEMA, TEXT_WIDTHS
-from caudal.sinks.datasets import read_csv_text, write_csv
+from caudal.sinks.datasets import dataset_exists, read_csv_text, write_csv
 
-_ASCII_SPACE = r"[ \t\n\r\f\x0B]"
+_SPACE = "[ ]"
 _TEXT = ("fecha", "tipo_operacion", "monto", "moneda", "contraparte", "descripcion")
 
 
@@ -73,14 +72,14 @@ def load_findings(lines: DataFrame, ledger: DataFrame, catalog: DataFrame) -> Da
     stored = ledger.where(F.col("id_movimiento").isNotNull()).select("id_movimiento").distinct().withColumn("_guardado", F.lit(True))
     id_info = repeated.join(stored, "id_movimiento", "left")
     products = catalog.where(F.col("producto_id").isNotNull()).select("producto_id").distinct().withColumn("_producto", F.lit(True))
-    checked = typed.join(id_info, "id_movimiento", "left").join(broadcast_if_small(products), "producto_id", "left")
+    checked = typed.join(id_info, "id_movimiento", "left").join(products, "producto_id", "left")
     widths = TEXT_WIDTHS["movimientos"]
     rules = [
         F.when(~keyed, F.lit("id_nulo")),
         F.when(keyed & (F.col("_copias") > 1), F.lit("id_repetido")),
         F.when(keyed & F.coalesce(F.col("_guardado"), F.lit(False)), F.lit("id_existente")),
         F.when(try_parse_iso_date(F.col("fecha")).isNull(), F.lit("fecha_invalida")),
-        F.when(parse_amount(F.col("monto"), _ASCII_SPACE).isNull(), F.lit("monto_invalido")),
+        F.when(parse_amount(F.col("monto"), _SPACE).isNull(), F.lit("monto_invalido")),
         F.when(F.col("producto_id").isNotNull() & F.col("_producto").isNull(), F.lit("producto_inexistente")),
         F.when(F.col("tipo_operacion").isNotNull() & ~F.col("tipo_operacion").isin(*DIRECTIONS), F.lit("tipo_invalido")),
         F.when(F.col("moneda").isNotNull() & ~F.col("moneda").isin(*CURRENCIES), F.lit("moneda_invalida")),
@@ -99,7 +98,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         try_parse_iso_date(F.col("fecha")).alias("fecha"),
         "producto_id",
         "tipo_operacion",
-        parse_amount(F.col("monto"), _ASCII_SPACE).alias("monto"),
+        parse_amount(F.col("monto"), _SPACE).alias("monto"),
         "moneda",
         "contraparte",
         "descripcion",
@@ -121,8 +120,8 @@ def load_movements(lines: DataFrame, ledger_path: str, catalog: DataFrame) -> Da
     return findings
 
 
-LOAD_MANIFEST = "_cargas"
-QUARANTINE = "_cuarentena"
+OUTCOMES = "_resultados"
+"""Ending of the path, beside the manifest, that holds what was decided on each line."""
 
 
 def load_with_quarantine(lines: DataFrame, ledger_path: str, catalog: DataFrame,
@@ -130,28 +129,37 @@ def load_with_quarantine(lines: DataFrame, ledger_path: str, catalog: DataFrame,
     """Append passing lines, quarantine failing ones with all their rules, per file.
 
     Files already in the manifest are skipped, so a rerun appends nothing
-    twice.  Writes go ledger, then quarantine, then manifest: if a run stops
-    before the manifest is written, its appended ids are found as
-    'id_existente' on the rerun and quarantined instead of loaded again.
+    twice.  The outcome of every line is stored beside the manifest before the
+    ledger changes.  If a run stops before its files reach the manifest, the next
+    one takes their outcome from there and appends only what is still missing.
     Returns (archivo, n_lineas, n_cargadas, n_rechazadas) for the files of
     ``lines`` as recorded in the manifest.
     """
     spark = lines.sparkSession
     manifest_schema = "archivo string, n_lineas bigint, n_cargadas bigint, n_rechazadas bigint"
-    try:
-        manifest = spark.read.schema(manifest_schema).parquet(manifest_path)
-        manifest.limit(1).collect()
-    except Exception:  # no manifest yet: nothing has been loaded
-        manifest = spark.createDataFrame([], manifest_schema)
-    pending = lines.join(manifest.select("archivo"), "archivo", "left_anti")
+
+    def stored(path: str, schema) -> DataFrame:
+        """The dataset as it stands now; later writes to its path don't show."""
+        found = spark.read.schema(schema).parquet(path) if dataset_exists(spark, path) else spark.createDataFrame([], schema)
+        return found.checkpoint()
+
+    outcome_path = f"{manifest_path.rstrip('/')}{OUTCOMES}"
+    outcome_schema = T.StructType([*lines.schema.fields, T.StructField("reglas", T.ArrayType(T.StringType()))])
+    done = stored(manifest_path, manifest_schema).select("archivo")
+    decided = stored(outcome_path, outcome_schema).join(done, "archivo", "left_anti")
+    pending = lines.join(done, "archivo", "left_anti").join(decided.select("archivo").distinct(), "archivo", "left_anti")
     ledger = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
     findings = load_findings(pending, ledger, catalog)
     rules = findings.groupBy(*LANDED_ORDER).agg(F.sort_array(F.collect_set("regla")).alias("reglas"))
-    outcome = pending.join(rules, list(LANDED_ORDER), "left").checkpoint()
-    passing = outcome.where(F.col("reglas").isNull())
+    fresh = pending.join(rules, list(LANDED_ORDER), "left").select(*outcome_schema.names).checkpoint()
+    fresh.write.mode("append").parquet(outcome_path)
+    outcome = decided.unionByName(fresh)
+    # A passing line has an id that was in no other line and not in the ledger.
+    passing = outcome.where(F.col("reglas").isNull()).join(ledger.select("id_movimiento"), "id_movimiento", "left_anti").checkpoint()
     if not passing.isEmpty():
         typed_lines(passing).write.mode("append").parquet(ledger_path)
     failing = outcome.where(F.col("reglas").isNotNull()).select(*LANDED_ORDER, "id_movimiento", "reglas")
+    failing = failing.join(stored(quarantine_path, failing.schema).select(*LANDED_ORDER), list(LANDED_ORDER), "left_anti").checkpoint()
     if not failing.isEmpty():
         failing.write.mode("append").parquet(quarantine_path)
     per_file = outcome.groupBy("archivo").agg(

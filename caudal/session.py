@@ -53,14 +53,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: spark.caudal.output.root, else <checkpoint dir>/caudal."""
+    """Root folder for job outputs: spark.caudal.output.root, else caudal in the shared checkpoint folder.
+
+    Spark adds a folder of its own for each application to the checkpoint
+    folder; outputs lie beside it, so that a later application replaces them.
+    """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/caudal"
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/caudal"
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable output folder of a job over one input folder; a rerun replaces its contents."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    address = data_dir if ":" in data_dir.partition("/")[0] else os.path.abspath(data_dir)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{tag}"

@@ -35,10 +35,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from caudal.functions.dates import utc_date
 from caudal.functions.money import inflow_total, outflow_total
-from caudal.operators.catalog import broadcast_if_small
 from caudal.operators.cleaning import classify_lines, clean_ledger
 from caudal.plans import landed_reports
 from caudal.schema import LANDED_ORDER, LANDED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
+from caudal.sinks.datasets import dataset_exists
 
 BATCH = "lote"
 LEDGER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
@@ -89,10 +89,9 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(root)
-    except Exception:  # nothing written yet
+    if not dataset_exists(spark, root):
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(root)
 
 
 def _daily_delta(clean: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ class LandedStreamJob:
         self.spark = spark
         self.landing_dir = landing_dir
         self.work_dir = work_dir.rstrip("/")
-        self.catalog = broadcast_if_small(catalog.select("producto_id", "nombre_producto"))
+        self.catalog = catalog.select("producto_id", "nombre_producto")
         self.max_files_per_trigger = max_files_per_trigger
 
     def path(self, name: str) -> str:
@@ -250,8 +249,8 @@ class StreamIngestMovements(LandedStreamJob):
     def handle(self, clean, lines, batch_id):
         rows = clean.select(*LEDGER_COLUMNS).persist()
         batch_ids = rows.where(F.col("id_movimiento").isNotNull()).select("id_movimiento").distinct()
-        resent = self.base_ids.join(broadcast_if_small(batch_ids), "id_movimiento", "left_semi").distinct()
-        resent = broadcast_if_small(resent.withColumn("_reenviado", F.lit(True)))
+        resent = self.base_ids.join(batch_ids, "id_movimiento", "left_semi").distinct()
+        resent = resent.withColumn("_reenviado", F.lit(True))
         flagged = rows.join(resent, "id_movimiento", "left")
         conflict = F.col("id_movimiento").isNull() | F.coalesce(F.col("_reenviado"), F.lit(False))
         _write_batch(flagged.where(~conflict).drop("_reenviado"), self.appended_dir, batch_id)
