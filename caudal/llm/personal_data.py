@@ -37,7 +37,7 @@ GENEROUS = {
     "address": r"(?i)(?:\G|(?<![a-z0-9._%+-]))[a-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[a-z0-9-]++(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[a-z0-9-]++)++",
     "number": r"(?<![0-9A-Za-z.])[0-9](?:[.-]?[0-9]){6,}+(?![A-Za-z])",
     "dialled": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,3}?(?![0-9])",
-    "grouped": r"(?<![0-9A-Za-z])[(+]?[0-9](?:[ ().-]{0,2}[0-9]){8,}+(?![A-Za-z])",
+    "grouped": r"(?<![0-9A-Za-z])[(+]?[0-9](?:[ ().-]{0,2}[0-9]){8,18}+(?![0-9A-Za-z])",
 }
 LABELS = r"(?i)(?:mail|phone|tel|mobile|call|fax|card|visa|account|address|\bip\b)[^\n]{0,12}$"
 """A word that announces personal data just before it."""

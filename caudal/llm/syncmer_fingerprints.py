@@ -74,10 +74,10 @@ def fingerprints(texts: list[str]) -> list[str]:
                 if high > low:
                     out.append(_written(at[low:high] - start, hashes[low:high]))
                 else:
-                    total = np.uint64(end - start)
+                    total = np.array([end - start], dtype=np.uint64)
                     for point in points[start:end]:
-                        total = mixed(np.array([total * _FACTOR + point]))[0] if end > start else total
-                    out.append(_written(np.zeros(1, dtype=np.int64), np.array([total])) if end > start else "")
+                        total = mixed(total * _FACTOR + point)
+                    out.append(_written(np.zeros(1, dtype=np.int64), total) if end > start else "")
             some, size = [], 0
         if text is not None:
             some.append(text)
