@@ -34,6 +34,9 @@ MISS = 1e-8
 
 TILE_ROWS, TILE_BYTES = 1000, 24_000_000
 
+CELLS = 1 << 20
+"""Cells that document ids are hashed to, to tell early which texts can't have a partner."""
+
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, keys binary"
 
 
@@ -195,7 +198,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     )
     members = saved(members.select("doc_id", "n_shingles", F.struct("component", "band").alias("part")), "members")
     tiles = tiled(members, "part", "doc_id", F.col("n_shingles") * 8, TILE_ROWS, TILE_BYTES)
-    texts = rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Most texts have no partner.  A table of at most ``CELLS`` numbers keeps them out of the shuffle.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
+    wanted = F.broadcast(members.select(cell).distinct())
+    texts = rows.select("*", cell).join(wanted, "cell", "left_semi").drop("cell")
+    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = (
         tiles.select("part", "low", "high", "doc_id").join(texts, "doc_id")
         .groupBy("part", "low", "high").applyInArrow(_compared(words, percent), "src long, dst long")
