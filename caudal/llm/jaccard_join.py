@@ -7,10 +7,13 @@
    many hold it, and chains the others to it, so a common key stays cheap.
 3. The sets of a group of possible partners meet in tiles.  A large group is
    split into size bands (sets that differ more in size can't be similar) and
-   each band into blocks.  In a tile, bitmaps of hashed shingles bound the overlap of
-   two sets from above by counting bits, and what remains is decided by exact
-   intersection of the sorted shingles.  Sets already joined aren't
-   compared again, so thousands of near copies take one pass, not all pairs.
+   each band into blocks.  Each set first meets those of its own block, then a
+   few sets of each block meet, and only sets which are still in different
+   groups are compared after that.  A group with millions of near copies thus
+   takes about one pass over its texts, and no pair of groups is left out.
+4. In a tile, bitmaps of hashed shingles bound the overlap of two sets from
+   above by counting bits, and what remains is decided by exact intersection
+   of the sorted shingles.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.text_hashes import mixed, shingle_sets
-from caudal.llm.workspace import components, saved, tiled
+from caudal.llm.workspace import components, saved
 
 KEY_HASHES = 6
 """Min-hashes that two sets must share to agree on a key."""
@@ -34,6 +37,9 @@ MISS = 1e-8
 
 TILE_ROWS, TILE_BYTES = 1000, 24_000_000
 
+ENVOYS = 20
+"""Sets of a large group that meet those of other blocks before all others do."""
+
 CELLS = 1 << 20
 """Cells that document ids are hashed to, to tell early which texts can't have a partner."""
 
@@ -171,6 +177,80 @@ def _compared(words: int, percent: int):
     return run
 
 
+def _blocks(rows: Column, weight: Column) -> Column:
+    return F.greatest(F.ceil(rows / TILE_ROWS), F.ceil(weight / TILE_BYTES), F.lit(1))
+
+
+def _sizes(members: DataFrame, *group: str) -> DataFrame:
+    found = members.groupBy(*group).agg(F.count("*").alias("rows"), F.sum(F.col("n_shingles") * 8).alias("weight"))
+    return found.withColumn("blocks", _blocks(F.col("rows"), F.col("weight")))
+
+
+def _band(percent: int) -> Column:
+    """Sets that are similar enough lie in the same band of sizes or in neighbouring ones."""
+    return F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent)).cast("long")
+
+
+def _own_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Each set in one tile: that of its group, or of its block where the group is large."""
+    dealt = members.join(_sizes(members, "component").select("component", "blocks"), "component")
+    band = F.when(F.col("blocks") > 1, _band(percent))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    return dealt.select(F.struct("component", band.alias("band")).alias("part"), block.alias("low"), block.alias("high"), "doc_id")
+
+
+def _envoys(grouped: DataFrame) -> DataFrame:
+    """``ENVOYS`` sets of each group that has as many, to join the blocks of near copies early."""
+    order = Window.partitionBy("component", "group").orderBy(F.xxhash64("doc_id"))
+    few = grouped.withColumn("place", F.row_number().over(order)).where(F.col("place") <= ENVOYS)
+    enough = few.where(F.col("place") == ENVOYS).select("component", "group")
+    few = few.join(enough, ["component", "group"], "left_semi")
+    return few.select(F.struct("component").alias("part"), "group", "doc_id", "n_shingles")
+
+
+def _in_bands(percent: int):
+    def run(grouped: DataFrame) -> DataFrame:
+        """All sets, each in its own band and the one below."""
+        band = F.explode(F.array(_band(percent), _band(percent) - 1))
+        return grouped.withColumn("band", band).select(F.struct("component", "band").alias("part"), "group", "doc_id", "n_shingles")
+
+    return run
+
+
+def _between_groups(rows: DataFrame) -> DataFrame:
+    """Tiles in which every two sets of a part meet, but for those both in its largest group.
+
+    The largest group's blocks are numbered after those of the other sets and
+    meet only these.  A part that is all one group needs no tile.
+    """
+    sizes = _sizes(rows, "part", "group").groupBy("part").agg(
+        F.max(F.struct("rows", "weight", "group")).alias("largest"), F.sum("rows").alias("rows"), F.sum("weight").alias("weight")
+    )
+    rest = _blocks(F.col("rows") - F.col("largest.rows"), F.col("weight") - F.col("largest.weight"))
+    sizes = sizes.where("rows > largest.rows").select(
+        "part", F.col("largest.group").alias("largest"), rest.alias("rest"),
+        _blocks(F.col("largest.rows"), F.col("largest.weight")).alias("settled"),
+    )
+    place, joined = F.xxhash64("doc_id"), F.col("group") == F.col("largest")
+    dealt = rows.join(sizes, "part").withColumn(
+        "block", F.when(joined, F.col("rest") + F.pmod(place, F.col("settled"))).otherwise(F.pmod(place, F.col("rest")))
+    )
+    last = F.when(joined, F.col("rest") - 1).otherwise(F.col("rest") + F.col("settled") - 1)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.select("part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id")
+
+
+def _tile_links(tiles: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found in the tiles (part, low, high, doc_id), whose texts come from ``rows``."""
+    tiles = saved(tiles, "tiles")
+    # Most texts are in no tile.  A table of at most ``CELLS`` numbers keeps them out of the shuffle.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
+    texts = rows.select("*", cell).join(F.broadcast(tiles.select(cell).distinct()), "cell", "left_semi").drop("cell")
+    texts = texts.join(tiles.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    links = tiles.join(texts, "doc_id").groupBy("part", "low", "high").applyInArrow(_compared(words, percent), "src long, dst long")
+    return saved(links, "links")
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents that links of at least ``percent`` per cent Jaccard similarity connect.
 
@@ -189,25 +269,16 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     keys = sketches.select("doc_id", "keys").join(firsts, "doc_id", "left_semi").mapInArrow(_keyed, "key long, id long, link long")
     near = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_joined, "src long, dst long")
     partners = components(near)
-
-    members = partners.withColumnRenamed("node", "doc_id").join(firsts, "doc_id")
-    sizes = members.groupBy("component").count().withColumn("large", F.col("count") > TILE_ROWS)
-    band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent)).cast("long")
-    members = members.join(sizes, "component").withColumn(
-        "band", F.explode(F.when(F.col("large"), F.array(band, band - 1)).otherwise(F.array(F.lit(-2).cast("long"))))
-    )
-    members = saved(members.select("doc_id", "n_shingles", F.struct("component", "band").alias("part")), "members")
-    tiles = tiled(members, "part", "doc_id", F.col("n_shingles") * 8, TILE_ROWS, TILE_BYTES)
-    # Most texts have no partner.  A table of at most ``CELLS`` numbers keeps them out of the shuffle.
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
-    wanted = F.broadcast(members.select(cell).distinct())
-    texts = rows.select("*", cell).join(wanted, "cell", "left_semi").drop("cell")
-    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = (
-        tiles.select("part", "low", "high", "doc_id").join(texts, "doc_id")
-        .groupBy("part", "low", "high").applyInArrow(_compared(words, percent), "src long, dst long")
-    )
+    members = saved(partners.select(F.col("node").alias("doc_id"), "component").join(firsts, "doc_id"), "members")
+    links = _tile_links(_own_blocks(members, percent), rows, words, percent)
     groups = components(links)
+    large = saved(members.join(_sizes(members, "component").where("blocks > 1"), "component", "left_semi"), "large")
+    if not large.isEmpty():
+        for chosen in (_envoys, _in_bands(percent)):
+            grouped = large.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left")
+            grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+            links = links.union(_tile_links(_between_groups(saved(chosen(grouped), "grouped")), rows, words, percent))
+            groups = components(links)
     grouped = classes.join(groups, classes.first_id == groups.node, "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("group_id")
     )

@@ -73,6 +73,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_jaccard_groups_equal_brute_force(spark, docs, monkeypatch, size, percent):
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", 4)  # so that groups are split into bands and blocks
+    monkeypatch.setattr(jaccard_join, "ENVOYS", 2)
     rows = docs.collect()
 
     def shingles(text):
