@@ -8,7 +8,9 @@ to compare the rows of a large group without holding the group in one task.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,42 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+LAST_LINKS = 20_000
+"""Links that one task joins at the end; more are contracted further by all tasks first."""
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One node of its component for every node of at most ``LAST_LINKS`` links."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        parent.setdefault(node, node)
+        while parent[node] != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for batch in batches:
+        for src, dst in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            parent[top(src)] = top(dst)
+    yield pa.record_batch(
+        [pa.array(list(parent), pa.int64()), pa.array([top(node) for node in parent], pa.int64())], names=["node", "parent"]
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (src, dst): one row ``node, component`` per linked node.
 
     ``component`` is the smallest node id reachable.  Each round lets every
     node join the neighbour that comes first in a hashed order and contracts
     the graph, so that long chains also shrink by a constant factor a round.
+    The last ``LAST_LINKS`` links are joined in one step.
     Self-links and repeated links are ignored; without links the result is empty.
     """
     edges = saved(
         links.select(F.col("src").cast("long"), F.col("dst").cast("long")).where("src <> dst").distinct(), "links"
     )
     rounds = []
-    while not edges.isEmpty():
+    while edges.count() > LAST_LINKS:
         both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = F.min(F.struct(F.xxhash64("dst").alias("rank"), F.col("dst").alias("id"))).alias("best")
         own = F.struct(F.xxhash64("src").alias("rank"), F.col("src").alias("id"))
@@ -52,8 +77,7 @@ def components(links: DataFrame) -> DataFrame:
             .where("src <> dst").distinct(),
             "links",
         )
-    if not rounds:
-        return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    rounds.append(edges.coalesce(1).mapInArrow(_joined, "node long, parent long"))
     labels = rounds[-1]
     for hooks in reversed(rounds[:-1]):
         later = labels.select(F.col("node").alias("parent"), F.col("parent").alias("root"))

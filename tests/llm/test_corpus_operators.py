@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm import (
     chat_format, jaccard_join, language_id, lattice_dedup, packing, personal_data, piece_encoding, quality_classifier,
-    syncmer_fingerprints, warc_archive,
+    syncmer_fingerprints, warc_archive, workspace,
 )
 from caudal.llm.workspace import components
 
@@ -62,7 +62,9 @@ def groups_of(nodes, links):
     return {n: top(n) for n in nodes}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("last", [0, 20, 1000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, last):
+    monkeypatch.setattr(workspace, "LAST_LINKS", last)
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 160)] + [(7, 7), (1, 0)]
     found = components(spark.createDataFrame(links, "src long, dst long"))
     want = groups_of({n for link in links for n in link}, links)
