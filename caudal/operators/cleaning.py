@@ -54,11 +54,6 @@ def mark_first(lines: DataFrame, key: str = "id_movimiento", order=LANDED_ORDER,
     return keyed.unionByName(unkeyed)
 
 
-def first_per_key(lines: DataFrame, key: str = "id_movimiento", order=LANDED_ORDER) -> DataFrame:
-    """Only the first row of each key in ``order`` (null keys together)."""
-    return mark_first(lines, key, order).where("es_primera").drop("es_primera")
-
-
 def classify_lines(raw_lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Landed lines with NA tokens nulled, the parsed amount and the removal stage.
 

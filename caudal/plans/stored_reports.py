@@ -64,7 +64,7 @@ def liquidity_position(ledger: DataFrame) -> DataFrame:
     """Daily net flow with the running balance per currency (null dates last, null currency its own series)."""
     daily = daily_net_flow(ledger).select("fecha", "moneda", F.col("flujo_neto").alias("flujo_neto_dia"))
     balance = running_total("flujo_neto_dia", ["moneda"], [F.asc_nulls_last("fecha")])
-    return daily.withColumn("saldo_acumulado", report_money(balance))
+    return daily.withColumn("saldo_acumulado", report_money(balance)).orderBy(F.asc_nulls_last("fecha"), F.asc_nulls_last("moneda"))
 
 
 LIQUIDITY_POSITION_SQL = f"""

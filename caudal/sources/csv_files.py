@@ -1,11 +1,12 @@
-"""CSV movement files as the branches and the treasury exchange them."""
+"""CSV files of movements and products as the branches and the treasury exchange them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.schema import LEDGER_COLUMNS
+from caudal.functions.text import null_if_na_token
+from caudal.schema import LANDED_SCHEMA
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -17,30 +18,36 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_movement_csv(spark: SparkSession, path: str, with_source: bool = True) -> DataFrame:
-    """Read headered movement CSV files by column name, every field as text.
+def _whole_number(name: str, kind: str) -> Column:
+    """A numeric field; a missing-value spelling is null, any other text fails the job."""
+    text = null_if_na_token(F.col(name))
+    wrong = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text)).cast(kind)
+    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), wrong))
 
-    Fields are matched to columns through the header, so column order in the
-    file does not matter.  With ``with_source`` the file path and the row's
-    position are kept as ``archivo`` and ``linea``-like order columns, so that
-    "first line in input order" stays well defined on a cluster.
+
+def read_movement_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered movement CSV files as landed lines, ready for the cleaning.
+
+    Fields are matched to columns through the header.  ``archivo`` is the file
+    path, ``linea`` rises with the position in the file (one task reads a
+    file, so the order holds, but numbers have gaps) and ``recibido`` is the
+    time the file was last written.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    cols = [F.col(c).cast("string").alias(c) for c in LEDGER_COLUMNS if c in raw.columns]
-    if not with_source:
-        return raw.select(*cols)
-    return raw.select(
-        *cols,
-        F.col("_metadata.file_path").alias("archivo"),
-        F.col("_metadata.file_block_start").alias("bloque"),
-        F.monotonically_increasing_id().alias("posicion"),
-    )
+    made = {
+        "id_movimiento": _whole_number("id_movimiento", "bigint"),
+        "producto_id": _whole_number("producto_id", "int"),
+        "archivo": F.col("_metadata.file_path"),
+        "linea": F.monotonically_increasing_id(),
+        "recibido": F.col("_metadata.file_modification_time"),
+    }
+    return raw.select(*(made.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the product catalogue CSV (producto_id, nombre_producto)."""
+    """The product catalogue from CSV (producto_id, nombre_producto)."""
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     return raw.select(
-        F.col("producto_id").cast("int").alias("producto_id"),
-        F.col("nombre_producto").cast("string").alias("nombre_producto"),
+        _whole_number("producto_id", "int").alias("producto_id"),
+        null_if_na_token(F.col("nombre_producto")).alias("nombre_producto"),
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.text import null_if_na_token
-from caudal.schema import LANDED_SCHEMA
 
 TEXT_FIELDS = ("fecha", "tipo_operacion", "monto", "moneda", "contraparte", "descripcion")
 """Landed text fields that may carry a missing-value spelling."""
@@ -37,8 +36,3 @@ def read_movements(lines: DataFrame) -> DataFrame:
         col = F.col(name)
         exprs.append(null_if_na_token(col).alias(name) if name in TEXT_FIELDS else col)
     return lines.select(*exprs)
-
-
-def landed_schema_ddl() -> str:
-    """DDL of the landed-line schema, for stream readers that need it up front."""
-    return LANDED_SCHEMA.simpleString()
