@@ -11,6 +11,7 @@ DataFrame describing what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.operators import cleaning
 from caudal.plans import analytics, dashboard, distribution, ingestion, landed_reports, quality, report_run, stored_reports
@@ -112,7 +113,8 @@ def daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liquidity_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_reports.liquidity_position(tables.stored_ledger(spark, data_dir))
+    position = stored_reports.liquidity_position(tables.stored_ledger(spark, data_dir))
+    return position.orderBy(F.asc_nulls_last("fecha"), F.asc_nulls_last("moneda"))
 
 
 def product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
