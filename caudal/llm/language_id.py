@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 PAD, GAP, UNKNOWN = 0, 1, 2
 """Codes of block padding, of everything that isn't a letter, and of letters in no labelled text."""
 
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     """Transitions by state of the automaton that accepts each substring of ``codes`` from state 0."""
@@ -57,6 +59,45 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+class Transitions:
+    """The transitions of an automaton in a hash table, so that its size doesn't depend on the alphabet.
+
+    A key is the state times the alphabet's width plus the code, all times an odd
+    factor.  Keys stand in order, each at the place its upper bits name or a few further on.
+    """
+
+    def __init__(self, moves: list[dict[int, int]], width: int):
+        step = np.uint64(width * int(FACTOR) % 2**64)
+        sizes = np.array([len(m) for m in moves])
+        codes = np.fromiter((c for m in moves for c in m), dtype=np.uint64, count=sizes.sum())
+        states = np.fromiter((s for m in moves for s in m.values()), dtype=np.uint64, count=sizes.sum())
+        keys = np.repeat(np.arange(len(moves), dtype=np.uint64), sizes) * step + codes * FACTOR
+        bits = int(4 * len(keys)).bit_length()
+        self.shift = np.uint64(64 - bits)
+        order = np.argsort(keys)
+        homes, ranks = (keys[order] >> self.shift).astype(np.int64), np.arange(len(keys))
+        places = ranks + np.maximum.accumulate(homes - ranks)
+        self.further = int((places - homes).max(initial=0))
+        self.keys = np.full((1 << bits) + self.further + 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+        self.states = np.zeros(len(self.keys), dtype=np.uint64)
+        self.keys[places], self.states[places] = keys[order], states[order] * step
+        self.fresh = np.zeros(width, dtype=np.uint64)
+        self.fresh[list(moves[0])] = np.fromiter(moves[0].values(), dtype=np.uint64, count=len(moves[0])) * step
+
+    def phrases(self, grid: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+        """Phrases that each column of codes needs; ``hashed`` are the codes times the factor."""
+        state, found = np.zeros(grid.shape[1], dtype=np.uint64), np.ones(grid.shape[1], dtype=np.int64)
+        for codes, added in zip(grid, hashed):
+            key = state + added
+            place = (key >> self.shift).astype(np.int64)
+            for _ in range(self.further):
+                place += self.keys[place] < key
+            goes_on = self.keys[place] == key
+            state = np.where(goes_on, self.states[place], self.fresh[codes])
+            found += ~goes_on
+        return found
+
+
 @dataclass
 class LanguageModel:
     """Labelled text per language; workers build the automata from it."""
@@ -72,30 +113,21 @@ class LanguageModel:
 
     @cached_property
     def letter_codes(self) -> np.ndarray:
-        """Code of each code point."""
-        codes = np.full(sys.maxunicode + 1, GAP, dtype=np.uint8)
-        codes[[c for c in range(sys.maxunicode + 1) if chr(c).isalpha()]] = UNKNOWN
-        known = sorted({c.lower() for text in self.samples.values() for c in text if c.isalpha() and len(c.lower()) == 1})
-        for code, letter in enumerate(known[:250], start=UNKNOWN + 1):
-            codes[[ord(letter), *(ord(x) for x in [letter.upper()] if len(x) == 1)]] = code
+        """Code of each code point; upper and lower case share one."""
+        letters = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha()]
+        folded = [c.lower() for c in letters]
+        known = sorted({c.lower() for c in set().union(*self.samples.values()) if c.isalpha()})
+        code_of = {letter: code for code, letter in enumerate(known, start=UNKNOWN + 1)}
+        codes = np.full(sys.maxunicode + 1, GAP, dtype=np.int32)
+        codes[[ord(c) for c in letters]] = [code_of.get(c, UNKNOWN) for c in folded]
         return codes
 
     @cached_property
-    def tables(self) -> list[np.ndarray]:
-        """For each language the next state by state and code, times two, plus one where a new phrase begins."""
+    def tables(self) -> list[Transitions]:
         width, out = int(self.letter_codes.max()) + 1, []
         for language in self.languages:
             text = np.array([ord(c) for c in self.samples[language]], dtype=np.int64)
-            moves = suffix_automaton(self.letter_codes[text].tolist())
-            fresh = np.ones(width, dtype=np.int32)
-            for code, state in moves[0].items():
-                fresh[code] = 2 * width * state + 1
-            table = np.tile(fresh, (len(moves), 1))
-            for row, found in zip(table, moves):
-                if found:
-                    row[list(found)] = np.fromiter(found.values(), dtype=np.int32) * (2 * width)
-            table[:, PAD] = np.arange(len(moves), dtype=np.int32) * (2 * width)
-            out.append(table.ravel())
+            out.append(Transitions(suffix_automaton(self.letter_codes[text].tolist()), width))
         return out
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,17 +138,15 @@ class LanguageModel:
         blocks = -(-lengths // BLOCK)
         first = np.cumsum(blocks) - blocks
         starts = np.cumsum(lengths) - lengths
-        grid = np.zeros(int(blocks.sum()) * BLOCK, dtype=np.uint8)
+        grid = np.full(int(blocks.sum()) * BLOCK, PAD, dtype=np.int32)
         grid[np.arange(len(codes)) + np.repeat(first * BLOCK - starts, lengths)] = codes
-        grid = np.ascontiguousarray(grid.reshape(-1, BLOCK).T).astype(np.int32)
+        grid = np.ascontiguousarray(grid.reshape(-1, BLOCK).T)
+        hashed = grid.astype(np.uint64) * FACTOR
         counts = np.empty((len(texts), len(self.languages)), dtype=np.int64)
         for k, table in enumerate(self.tables):
-            state, found = np.zeros(grid.shape[1], dtype=np.int32), np.ones(grid.shape[1], dtype=np.int32)
-            for code in grid:
-                move = table[state + code]
-                found += move & 1
-                state = move >> 1
-            counts[:, k] = np.add.reduceat(found, first)
+            counts[:, k] = np.add.reduceat(table.phrases(grid, hashed), first)
+        # Each place of padding counted as a phrase.
+        counts -= (blocks * BLOCK - lengths)[:, None]
         return counts, np.add.reduceat((codes > GAP).astype(np.int64), starts)
 
 

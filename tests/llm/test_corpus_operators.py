@@ -156,6 +156,17 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_letters_of_large_scripts_tell_languages_apart():
+    # Both draw words from the same 600 letters and differ in nothing else.
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 600)))
+    known = {name: words(seed, 300, letters) for seed, name in enumerate(("first", "second"))}
+    model = language_id.LanguageModel({name: " ".join(known[name] * 3) for name in known})
+    texts = [" ".join(random.Random(k).sample(known[name], 40)) for k in range(10) for name in known]
+    counts, sizes = model.phrases([*texts, "".join(map(chr, range(0xAC00, 0xAC00 + 50)))])
+    assert counts[:-1].argmin(axis=1).tolist() == [0, 1] * 10
+    assert counts[-1].min() >= sizes[-1] == 50
+
+
 def test_the_automaton_accepts_just_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2, 2]
     moves = language_id.suffix_automaton(text)
