@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 PAD, GAP, UNKNOWN = 0, 1, 2
 """Codes of block padding, of everything that isn't a letter, and of letters in no labelled text."""
 
+RUN_CHARS, PIECE_CHARS = 500, 64
+"""Every fourth run of the labelled text is measured by what the others teach, whole and in short pieces."""
+
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,6 +62,11 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def _single_gaps(codes: np.ndarray) -> np.ndarray:
+    """Marks all codes but gaps after a gap, so that rows of digits or signs count once."""
+    return np.append(True, (codes[1:] != GAP) | (codes[:-1] != GAP))[:len(codes)]
+
+
 class Transitions:
     """The transitions of an automaton in a hash table, so that its size doesn't depend on the alphabet.
 
@@ -105,7 +113,7 @@ class LanguageModel:
     samples: dict[str, str]
 
     def __getstate__(self) -> dict:
-        return {"samples": self.samples}
+        return {"samples": self.samples, "limits": self.limits}
 
     @cached_property
     def languages(self) -> list[str]:
@@ -126,8 +134,36 @@ class LanguageModel:
     def tables(self) -> list[Transitions]:
         width, out = int(self.letter_codes.max()) + 1, []
         for language in self.languages:
-            text = np.array([ord(c) for c in self.samples[language]], dtype=np.int64)
-            out.append(Transitions(suffix_automaton(self.letter_codes[text].tolist()), width))
+            text = self.letter_codes[[ord(c) for c in self.samples[language]]]
+            out.append(Transitions(suffix_automaton(text[_single_gaps(text)].tolist()), width))
+        return out
+
+    @cached_property
+    def limits(self) -> np.ndarray:
+        """For each language a rate of phrases per letter and some phrases more, up to which a text can be in it.
+
+        The rate is halfway between that of the language's own text and that of the
+        nearest other language, or of its own text read backwards if there is no other.
+        The phrases more are what a short piece of its own text can need above the rate.
+        """
+        runs = {}
+        for language in self.languages:
+            text = self.samples[language]
+            size = max(1, min(RUN_CHARS, len(text) // 4))
+            runs[language] = [text[i:i + size] for i in range(0, len(text), size)]
+        rest = LanguageModel({k: " ".join(run for i, run in enumerate(r) if i % 4 != 3) for k, r in runs.items()})
+        held = [runs[language][3::4] or runs[language] for language in self.languages]
+
+        def rates(texts: list[str]) -> np.ndarray:
+            counts, letters = rest.phrases(texts)
+            return np.median(counts / np.maximum(letters, 1)[:, None], axis=0)
+
+        found, out = [rates(texts) for texts in held], np.ones((len(held), 2))
+        for k, texts in enumerate(held):
+            others = [rate[k] for i, rate in enumerate(found) if i != k] or [rates([t[::-1] for t in texts])[k]]
+            out[k, 0] = (found[k][k] + max(min(others), found[k][k])) / 2
+            counts, letters = rest.phrases([t[i:i + PIECE_CHARS] for t in texts for i in range(0, len(t), PIECE_CHARS)])
+            out[k, 1] = max(1, np.quantile(counts[:, k] - out[k, 0] * letters, 0.99))
         return out
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +171,11 @@ class LanguageModel:
         points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         codes = self.letter_codes[points]
         lengths = np.array([len(t) for t in texts])
+        starts = np.cumsum(lengths) - lengths
+        letters = np.add.reduceat((codes > GAP).astype(np.int64), starts)
+        kept = _single_gaps(codes)
+        kept[starts] = True
+        codes, lengths = codes[kept], np.add.reduceat(kept.astype(np.int64), starts)
         blocks = -(-lengths // BLOCK)
         first = np.cumsum(blocks) - blocks
         starts = np.cumsum(lengths) - lengths
@@ -147,7 +188,7 @@ class LanguageModel:
             counts[:, k] = np.add.reduceat(table.phrases(grid, hashed), first)
         # Each place of padding counted as a phrase.
         counts -= (blocks * BLOCK - lengths)[:, None]
-        return counts, np.add.reduceat((codes > GAP).astype(np.int64), starts)
+        return counts, letters
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id") -> LanguageModel:
@@ -170,6 +211,7 @@ def _predicted(model):
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
             best, score, rate = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts))
+            known = np.zeros(len(texts), dtype=bool)
             some, size = [], 0
             for i, text in enumerate([*texts, None]):
                 if some and (text is None or size + len(text) > SLICE_CHARS):
@@ -179,22 +221,24 @@ def _predicted(model):
                     for k, won, p, phrases, n in zip(some, counts.argmin(axis=1), sure, least, letters):
                         if n:
                             best[k], score[k], rate[k] = languages[won], p, min(1, phrases / n)
+                            known[k] = phrases <= model.value.limits[won] @ (n, 1)
                     some, size = [], 0
                 if text and languages:
                     some.append(i)
                     size += len(text)
-            columns = [*batch.columns[1:], pa.array(best), pa.array(score), pa.array(rate)]
-            yield pa.record_batch(columns, names=[*batch.schema.names[1:], "lang_pred", "score", "phrase_rate"])
+            columns = [*batch.columns[1:], pa.array(best), pa.array(score), pa.array(rate), pa.array(known)]
+            yield pa.record_batch(columns, names=[*batch.schema.names[1:], "lang_pred", "score", "phrase_rate", "known_language"])
 
     return run
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[Column], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of each row with ``lang_pred``, ``score`` and ``phrase_rate``.
+    """The columns ``keep`` of each row with ``lang_pred``, ``score``, ``phrase_rate`` and ``known_language``.
 
     ``score`` is the share of the winner when each further phrase halves a
     language's odds.  ``phrase_rate`` is the winner's phrases per letter: low
-    for its own language, near 1 for text in none of the known ones.  A text
+    for its own language, near 1 for text in none of the known ones.  ``known_language`` says whether the
+    phrases stay within the winner's ``limits``; text in a language without labels doesn't.  A text
     that is null, empty or without a letter is ``und`` with score 0 and rate 1, as is
     every text if nothing was labelled.  Ties go to the first language by name.
     """
@@ -202,4 +246,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[Column]
     names = rows.columns[1:]
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in names)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return rows.mapInArrow(_predicted(shared), f"{kept}, lang_pred string, score double, phrase_rate double")
+    return rows.mapInArrow(_predicted(shared), f"{kept}, lang_pred string, score double, phrase_rate double, known_language boolean")

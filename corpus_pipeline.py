@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 from caudal.llm import jaccard_join, jobs, language_id, packing, personal_data, quality_classifier
 from caudal.llm.workspace import saved
 
-FOREIGN_RATE, FOREIGN_LETTERS = 0.6, 100
-"""A longer text that needs more phrases per letter than this is in none of the known languages."""
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and longer texts in no language that the corpus has labels for."""
+    """Drop texts without letters and texts in no language that the corpus has labels for."""
     found = language_id.identify_languages(docs, language_id.fit_languages(docs), [F.col(f"`{c}`") for c in docs.columns])
-    foreign = (F.col("phrase_rate") > FOREIGN_RATE) & (F.length("text") > FOREIGN_LETTERS)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~foreign).select(*docs.columns)
+    return found.where("known_language").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

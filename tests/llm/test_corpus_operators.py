@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caudal.llm import (
     chat_format, jaccard_join, language_id, lattice_dedup, packing, personal_data, piece_encoding, quality_classifier,
     syncmer_fingerprints, warc_archive, workspace,
@@ -167,6 +168,17 @@ def test_letters_of_large_scripts_tell_languages_apart():
     assert counts[-1].min() >= sizes[-1] == 50
 
 
+def test_texts_in_a_language_without_labels_are_dropped_at_any_length(spark):
+    known = {"one": words(1, 150, "abcdefgh"), "two": words(2, 150, "abcdefgh")}
+    unknown = words(3, 150, "abcdefgh")
+    rows = [(k, " ".join(random.Random(k).sample(known[name], 60)), name) for k in range(0, 60, 2) for name in known]
+    rows += [(100 + k, " ".join(random.Random(k).sample(unknown, size)), None) for k, size in enumerate((15, 20, 60, 140))]
+    rows += [(200, "日本", None), (201, "日" * 90, None), (202, " ".join(known["one"][:3]), None), (203, "12 %%% 34", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    assert kept == {*range(0, 60, 2), 202}
+
+
 def test_the_automaton_accepts_just_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2, 2]
     moves = language_id.suffix_automaton(text)
