@@ -20,8 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 256
-SAMPLE_ROWS, SAMPLE_CHARS = 40, 1000
-"""Labelled rows a language is learnt from, and characters taken of each."""
+SAMPLE_ROWS, SAMPLE_CHARS = 100, 60_000
+"""Labelled rows a language is learnt from at most, and characters after which no further row is taken."""
+
+LONG_CHARS, PART_CHARS = 10_000, 1000
+"""Longer texts give parts of this length from all over, unless the others leave room for more."""
 
 SLICE_CHARS = 1_500_000
 UNDETERMINED = "und"
@@ -191,18 +194,33 @@ class LanguageModel:
         return counts, letters
 
 
+def _spread(text: Column, room: Column) -> Column:
+    """The whole text if there is room, else parts at even distances from its first character to its last."""
+    parts = F.greatest(F.floor(room / PART_CHARS), F.lit(2))
+    step = (F.length(text) - PART_CHARS) / (parts - 1)
+    taken = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda k: F.substring(text, F.floor(k * step).cast("int") + 1, F.lit(PART_CHARS)))
+    return F.when(F.length(text) <= room, text).otherwise(F.array_join(taken, " "))
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id") -> LanguageModel:
-    """Learn from at most ``SAMPLE_ROWS`` rows per language, the first in a hashed order of ``order``."""
-    hashed = Window.partitionBy("language").orderBy("rank", "text")
+    """Learn from about ``SAMPLE_CHARS`` characters per language, in whole texts by a hashed order of ``order``."""
+    every = Window.partitionBy("language")
+    hashed = every.orderBy("rank", "text")
+    size, is_long = F.length("text"), F.length("text") > LONG_CHARS
+    short = F.coalesce(F.sum(F.when(~is_long, size)).over(every), F.lit(0))
+    room = F.greatest(F.lit(LONG_CHARS), (SAMPLE_CHARS - short) / F.greatest(F.count_if(is_long).over(every), F.lit(1)))
     rows = (
         labelled.where(F.col(language).isNotNull() & (F.length(F.trim(text)) > 0))
-        .select(F.col(language).alias("language"), F.xxhash64(order).alias("rank"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+        .select(F.col(language).alias("language"), F.xxhash64(order).alias("rank"), F.col(text).alias("text"))
         .withColumn("place", F.row_number().over(hashed)).where(F.col("place") <= SAMPLE_ROWS)
+        .withColumn("room", room).withColumn("text", _spread(F.col("text"), F.col("room")))
+        .withColumn("before", F.sum(F.length("text")).over(every.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.coalesce("before", F.lit(0)) < SAMPLE_CHARS)
     )
-    samples: dict[str, str] = {}
-    for row in rows.orderBy("language", "place").collect():
-        samples[row.language] = samples.get(row.language, "") + " " + row.text
-    return LanguageModel(samples)
+    samples: dict[str, list[str]] = {}
+    for row in rows.orderBy("language", "place").select("language", "text").collect():
+        samples.setdefault(row.language, []).append(row.text)
+    return LanguageModel({name: " " + " ".join(texts) for name, texts in samples.items()})
 
 
 def _predicted(model):

@@ -179,6 +179,15 @@ def test_texts_in_a_language_without_labels_are_dropped_at_any_length(spark):
     assert kept == {*range(0, 60, 2), 202}
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    whole, vast = " ".join(words(1, 1500)), " ".join(f"w{k}" for k in range(40_000))
+    table = spark.createDataFrame([(1, whole, "one"), (2, vast, "two"), (3, whole, "two")], "doc_id long, text string, lang string")
+    samples = language_id.fit_languages(table).samples
+    assert samples["one"].strip() == whole and whole in samples["two"]
+    assert 0.9 * language_id.SAMPLE_CHARS < len(samples["two"]) < 1.1 * language_id.SAMPLE_CHARS
+    assert all(f" w{k}" in samples["two"] for k in (1, 39_999)) and re.search(r" w2\d{4} ", samples["two"])
+
+
 def test_the_automaton_accepts_just_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2, 2]
     moves = language_id.suffix_automaton(text)
