@@ -105,7 +105,7 @@ def proposed_spans(text: Column) -> Column:
     none = F.array().cast(SPAN)
     gates = {"address": text.rlike(r"(?i)@|[(\[]at[)\]]")}
     found = F.concat(*[
-        F.when(gates.get(name, text.rlike("[0-9]{2}")), _spans(text, pattern, name, 0)).otherwise(none)
+        F.when(gates.get(name, text.rlike("[0-9]")), _spans(text, pattern, name, 0)).otherwise(none)
         for name, pattern in GENEROUS.items()
     ])
 
@@ -161,7 +161,7 @@ def fit_spans(docs: DataFrame, text: str = "text", order: str = "doc_id") -> Spa
     Half of them are for the fit and half for the threshold.  If the strict
     patterns accept no proposed span or all of them, nothing is ever added.
     """
-    likely = docs.where(F.col(text).rlike("[0-9]{2}|@|[(\\[]at[)\\]]")).select(F.xxhash64(order).alias("rank"), F.col(text).alias("text"))
+    likely = docs.where(F.col(text).rlike("[0-9]|@|[(\\[]at[)\\]]")).select(F.xxhash64(order).alias("rank"), F.col(text).alias("text"))
     share = min(1.0, SAMPLE_ROWS / max(likely.count(), 1))
     drawn = likely.where(F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000))
     drawn = drawn.select("rank", strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))

@@ -307,6 +307,12 @@ def test_strict_spans_and_learnt_ones(spark):
     assert personal_data.fit_spans(table.limit(0)).trees == []
 
 
+def test_numbers_of_single_digits_are_proposed(spark):
+    table = spark.createDataFrame([("Call 5-5-5-1-2-3-4-5-6-7 now",)], "text string")
+    found = table.select(personal_data.proposed_spans(F.col("text")).alias("spans")).first().spans
+    assert "5-5-5-1-2-3-4-5-6-7" in {s.hit for s in found}
+
+
 def test_pieces_equal_those_of_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
