@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 
 SAMPLE_ROWS = 20_000
-"""About how many texts with a digit or an @ the trees are fitted and calibrated on."""
+"""About how many texts with a digit or an @ the trees are drawn from; half of them are for the fit."""
 
 PRECISION = 0.95
 """Share of a score's spans that strict patterns must confirm on texts kept from the fit."""
@@ -156,29 +156,29 @@ def _tree(node, weight: float):
 
 
 def fit_spans(docs: DataFrame, text: str = "text", order: str = "doc_id") -> SpanModel:
-    """Fit and calibrate on about ``SAMPLE_ROWS`` texts drawn by a hash of ``order``.
+    """Fit on half of about ``SAMPLE_ROWS`` texts drawn by a hash of ``order``, and calibrate on all other texts.
 
-    Half of them are for the fit and half for the threshold.  If the strict
-    patterns accept no proposed span or all of them, nothing is ever added.
+    If the strict patterns accept no proposed span or all of them, nothing is ever added.
     """
     likely = docs.where(F.col(text).rlike("[0-9]|@|[(\\[]at[)\\]]")).select(F.xxhash64(order).alias("rank"), F.col(text).alias("text"))
     share = min(1.0, SAMPLE_ROWS / max(likely.count(), 1))
-    drawn = likely.where(F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000))
-    drawn = drawn.select("rank", strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+    fit = (F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000)) & (F.pmod("rank", F.lit(2)) == 0)
     confirmed = F.exists("strict", lambda s: (s["start"] <= F.col("span.start")) & (s["stop"] >= F.col("span.stop")))
-    rows = drawn.select("rank", "strict", F.explode("proposed").alias("span")).select(
-        (F.pmod("rank", F.lit(2)) == 0).alias("fit"), confirmed.cast("double").alias("label"), "span"
-    ).cache()
+
+    def judged(texts: DataFrame) -> DataFrame:
+        spans = texts.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+        return spans.select("strict", F.explode("proposed").alias("span")).select(confirmed.cast("double").alias("label"), "span")
+
+    rows = judged(likely.where(fit)).cache()
     try:
-        labels = {(r.fit, r.label) for r in rows.groupBy("fit", "label").count().collect()}
-        if not {(True, 0.0), (True, 1.0)} <= labels:
+        if {r.label for r in rows.select("label").distinct().collect()} != {0.0, 1.0}:
             return SpanModel([], float("inf"))
-        flat = rows.where("fit").select("label", *(F.col(f"span.{name}") for name in FEATURES))
+        flat = rows.select("label", *(F.col(f"span.{name}") for name in FEATURES))
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(flat)
         fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=5).fit(vectors.select("label", "features"))
         trees = [_tree(tree._call_java("rootNode"), weight) for tree, weight in zip(fitted.trees, fitted.treeWeights)]
         model = SpanModel(trees, float("inf"))
-        scores = rows.where("not fit").groupBy(F.round(model.score(F.col("span")), 2).alias("score")).agg(
+        scores = judged(likely.where(~fit)).groupBy(F.round(model.score(F.col("span")), 2).alias("score")).agg(
             F.sum("label").alias("good"), F.count("*").alias("all")
         )
         good = total = 0

@@ -313,6 +313,17 @@ def test_numbers_of_single_digits_are_proposed(spark):
     assert "5-5-5-1-2-3-4-5-6-7" in {s.hit for s in found}
 
 
+def test_the_threshold_covers_texts_outside_the_sample(spark, monkeypatch):
+    # Outside the sample every address is written in a way that the strict patterns don't confirm.
+    monkeypatch.setattr(personal_data, "SAMPLE_ROWS", 200)
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 100_000
+    text = F.when(drawn, F.format_string("see j%d@host.org or 1234567 now", "id")).otherwise(F.format_string("see j%d (at) host.org now", "id"))
+    table = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert personal_data.fit_spans(table.where(F.col("text").contains("@"))).threshold < float("inf")
+    model = personal_data.fit_spans(table)
+    assert model.trees and model.threshold == float("inf")
+
+
 def test_pieces_equal_those_of_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
