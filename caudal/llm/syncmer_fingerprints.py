@@ -3,8 +3,8 @@
 A run of ``SPAN`` characters is an anchor if the smallest hash among its inner
 runs of ``INNER`` characters is that of its first or its last one.  This depends
 on the run alone and not on what stands around it, so an edit only disturbs
-the anchors it touches.  A fingerprint keeps the anchors with the smallest
-hashes and where they first stand; two fingerprints are compared by the anchors they
+the anchors it touches.  A fingerprint keeps the anchors with small
+hashes and where they first stand, so it grows with the text; two fingerprints are compared by the anchors they
 share at a consistent shift.
 """
 
@@ -23,7 +23,10 @@ from caudal.llm.text_hashes import mixed
 
 SPAN, INNER = 12, 5
 ANCHORS = 64
-"""Anchors kept of a text; more make the likeness more exact."""
+"""Anchors kept of a text at least; more make the likeness more exact."""
+
+LIMIT = 0x0FFFFFFF
+"""Anchors with a hash up to this, one in 16, are all kept, so a shared passage shows in texts of any length."""
 
 SLICE_CHARS = 60_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +61,8 @@ def closed_syncmers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _written(positions: np.ndarray, hashes: np.ndarray) -> str:
     # A repeated anchor counts where it first stands.
     hashes, first = np.unique(hashes >> np.uint64(32), return_index=True)
-    return " ".join(f"{h:08x}{p:x}" for h, p in zip(hashes[:ANCHORS].tolist(), positions[first[:ANCHORS]].tolist()))
+    kept = max(ANCHORS, int(np.searchsorted(hashes, np.uint64(LIMIT), side="right")))
+    return " ".join(f"{h:08x}{p:x}" for h, p in zip(hashes[:kept].tolist(), positions[first[:kept]].tolist()))
 
 
 def fingerprints(texts: list[str]) -> list[str]:
@@ -100,7 +104,7 @@ def likeness(one: str, other: str) -> float:
     a, b = _parsed(one), _parsed(other)
     if not a or not b:
         return 0.0
-    limit = min(max(x) if len(x) >= ANCHORS else "g" for x in (a, b))
+    limit = min(max(*x, f"{LIMIT:08x}") if len(x) >= ANCHORS else "g" for x in (a, b))
     shifts = sorted(b[h] - a[h] for h in a if h in b and h <= limit)
     if not shifts:
         return 0.0

@@ -262,6 +262,14 @@ def test_fingerprints_follow_what_texts_share():
     assert syncmer_fingerprints.likeness("", marks[0]) == 0 and syncmer_fingerprints.likeness("", "") == 1
 
 
+def test_a_passage_shared_by_long_texts_leaves_common_anchors():
+    texts = [" ".join(words(seed, 12_000, "abcdefghijklmnopqrstuvwxyz")) for seed in range(40)]
+    passage = texts[0][:300]
+    marks = syncmer_fingerprints.fingerprints([t[:30_000] + (passage[:-9] + f"{k // 2:09d}") + t[30_000:] for k, t in enumerate(texts)])
+    anchors = [{a[:8] for a in m.split()} for m in marks]
+    assert all(one & other for one, other in zip(anchors[::2], anchors[1::2]))
+
+
 def test_anchors_depend_on_nothing_around_them():
     points = np.random.default_rng(1).integers(97, 110, 3000).astype(np.uint64)
     whole = dict(zip(*(x.tolist() for x in syncmer_fingerprints.closed_syncmers(points))))
