@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm import (
-    jaccard_join, language_id, lattice_dedup, packing, personal_data, piece_encoding, quality_classifier, warc_archive,
+    collocations, jaccard_join, language_id, lattice_dedup, license_scan, packing, personal_data, piece_encoding,
+    quality_classifier, warc_archive,
 )
 from caudal.session import checkpoint_dir
 
@@ -102,3 +103,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model(docs, table(spark, data_dir, "labels"))
     scored = quality_classifier.score_quality(docs, model, [F.col("doc_id"), held_out().alias("held_out")])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_finds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences in every document: the places of common phrases, and the labels of all kept finds."""
+    found = license_scan.scan_licenses(table(spark, data_dir, "documents"))
+    phrases = F.filter("finds", lambda f: f["kind"] == "phrase")
+    base = F.transform(phrases, lambda f: f["label"])
+    own = F.transform(F.filter("finds", lambda f: f["kept"]), lambda f: f["label"])
+    places = F.transform(phrases, lambda f: f["start"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), listed(base).alias("base_labels"), listed(F.concat(base, own)).alias("labels"),
+        license_scan.confidence("finds").alias("score"),
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of two and three words in each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
