@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.workspace import saved
 
-RUN_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
 """Text that one step counts; a longer document is a step of its own."""
 
 SPLITS = 16
@@ -51,137 +51,166 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = stop
 
 
-def _words(run: pa.RecordBatch) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
-    """All words of a run, the row of each, and the piece of text that it stands in.
+class Words:
+    """All words of a run of rows (lang, text), as codes of the different ones.
 
-    A-Z is read as a-z, spaces and tabs part words, and punctuation and line breaks part pieces.
+    A-Z is read as a-z, spaces and tabs part words, and punctuation and line
+    breaks part pieces.  ``stripe`` holds the language and the word in one code.
     """
-    column = run.column(1).cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    data = _KIND[np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]]
-    offsets = offsets - offsets[0]
-    shown = (data != _END) & (data != _GAP)
-    first = shown.copy()
-    first[1:] &= ~shown[:-1]
-    edges = offsets[:-1][np.diff(offsets) > 0]
-    first[edges] = shown[edges]
-    starts = np.flatnonzero(first)
-    letters = np.append(0, np.cumsum(shown))
-    bounds = np.append(letters[starts], letters[-1])
-    text = pa.py_buffer(np.ascontiguousarray(data[shown]))
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds.astype(np.int64)), text)
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    piece = np.cumsum(data == _END)[starts] + row if len(starts) else starts
-    return words, row, piece
-
-
-def _counted(table: pa.Table) -> pa.Table:
-    """Rows that are equal but for ``n`` in one, with the sum of their ``n``."""
-    keys = [name for name in table.column_names if name != "n"]
-    out = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-    return out.rename_columns([name.removesuffix("_sum") for name in out.column_names])
+
+    def __init__(self, run: pa.RecordBatch):
+        column = run.column(1).cast(pa.large_binary()).fill_null(b"")
+        offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+        data = _KIND[np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]]
+        offsets = offsets - offsets[0]
+        shown = (data != _END) & (data != _GAP)
+        first = shown.copy()
+        first[1:] &= ~shown[:-1]
+        edges = offsets[:-1][np.diff(offsets) > 0]
+        first[edges] = shown[edges]
+        starts = np.flatnonzero(first)
+        lengths = np.add.reduceat(shown, starts, dtype=np.int64) if len(starts) else starts
+        bounds = np.append(0, np.cumsum(lengths))
+        text = pa.py_buffer(np.ascontiguousarray(data[shown]))
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), text).dictionary_encode()
+        langs = run.column(0).dictionary_encode()
+        row = np.searchsorted(offsets, starts, side="right") - 1
+        self.piece = np.searchsorted(np.flatnonzero(data == _END), starts) + row
+        self.langs, self.known = langs.dictionary, words.dictionary
+        self.code = words.indices.to_numpy().astype(np.int64)
+        self.stripe = langs.indices.to_numpy()[row].astype(np.int64) * len(self.known) + self.code
+
+    def lang(self, stripe: np.ndarray) -> pa.Array:
+        return self.langs.take(pa.array(stripe // len(self.known))).cast(pa.string())
+
+    def word(self, stripe: np.ndarray) -> pa.Array:
+        return self.known.take(pa.array(stripe % len(self.known))).cast(pa.string())
+
+    def stripe_of(self, keys: list[tuple[str, str]]) -> np.ndarray:
+        """Codes of pairs of language and word, -1 for those not in the run."""
+        lang, word = (
+            pc.index_in(pa.array([key[k] for key in keys], found.type), found).fill_null(-1).to_numpy().astype(np.int64)
+            for k, found in enumerate((self.langs, self.known))
+        )
+        return np.where((lang < 0) | (word < 0), -1, lang * len(self.known) + word)
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of ``n`` for each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else keys
+    return keys[at], np.add.reduceat(n[order], at) if len(keys) else n
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in _runs(batches):
-        words, row, _ = _words(run)
-        table = pa.table({"lang": run.column(0).take(pa.array(row)), "word": words, "n": np.ones(len(words), dtype=np.int64)})
-        yield from _counted(table).cast(pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])).to_batches()
-
-
-def _parts(heavy: dict[tuple[str, str], int], langs: pa.Array, words: pa.Array, lang: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The number of parts that each entry's stripe is split into."""
-    names, texts = ([key[k] for key in heavy] for k in (0, 1))
-    at = pc.index_in(pa.array(names, langs.type), langs), pc.index_in(pa.array(texts, words.type), words)
-    at = [pc.fill_null(a, -1).to_numpy().astype(np.int64) for a in at]
-    keys = np.where((at[0] < 0) | (at[1] < 0), -1, at[0] * len(words) + at[1])
-    order = np.argsort(keys)
-    keys, parts = np.append(-2, keys[order]), np.append(1, np.array(list(heavy.values()), dtype=np.int64)[order])
-    own = lang.astype(np.int64) * len(words) + word
-    place = np.searchsorted(keys, own, side="right") - 1
-    return np.where(keys[place] == own, parts[place], 1)
+        words = Words(run)
+        stripe, n = np.unique(words.stripe, return_counts=True)
+        if len(stripe):
+            yield pa.record_batch([words.lang(stripe), words.word(stripe), pa.array(n, pa.int64())], names=["lang", "word", "n"])
 
 
 def _stripes(heavy: dict[tuple[str, str], int]):
     """Stripes of each run: the word, what comes next after it, and how often.
 
-    Next come two words with a space between them.  Where a piece ends, one or both are empty.
+    Next come two words with a space between them.  Where a piece ends, one or
+    both are empty.  Stripes of ``heavy`` words come in parts, numbered from 1.
     """
+    keys, sizes = list(heavy), np.array([*heavy.values(), 0], dtype=np.int64)
+
     def run_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches):
-            words, row, piece = _words(run)
-            if not len(words):
+            words = Words(run)
+            if not len(words.code):
                 continue
-            coded, langs = words.dictionary_encode(), run.column(0).dictionary_encode()
-            known = coded.dictionary
-            codes = coded.indices.to_numpy()
-            ahead = [np.append(codes[k:], np.full(min(k, len(codes)), -1)) for k in (1, 2)]
-            for k, codes_ahead in enumerate(ahead, 1):
-                codes_ahead[:-k][piece[k:] != piece[:-k]] = -1
-            table = _counted(pa.table({
-                "lang": langs.indices.to_numpy()[row], "word": codes, "second": ahead[0], "third": ahead[1],
-                "n": np.ones(len(codes), dtype=np.int64),
-            }))
-            lang, word, second, third, n = (table[c].to_numpy() for c in ("lang", "word", "second", "third", "n"))
-            known = pa.concat_arrays([known, pa.array([""], known.type)])
-            following = pc.binary_join_element_wise(known.take(pa.array(second % len(known))), known.take(pa.array(third % len(known))), pa.scalar(" ", known.type))
-            parts = _parts(heavy, langs.dictionary, known, lang, word)
-            split, hit = np.zeros(len(n), dtype=np.int64), np.flatnonzero(parts > 1)
+            nothing = len(words.known)
+            ahead = []
+            for k in (1, 2):
+                later = np.full(len(words.code), nothing)
+                later[:-k] = np.where(words.piece[k:] == words.piece[:-k], words.code[k:], nothing)
+                ahead.append(later)
+            table = pa.table({"stripe": words.stripe, "next": ahead[0] * (nothing + 1) + ahead[1]})
+            table = table.group_by(["stripe", "next"], use_threads=False).aggregate([([], "count_all")])
+            stripe, coded, n = (column.to_numpy() for column in table.columns)
+            texts = pa.concat_arrays([words.known, pa.array([""], words.known.type)])
+            second, third = (texts.take(pa.array(code)) for code in np.divmod(coded, nothing + 1))
+            following = pc.binary_join_element_wise(second, third, pa.scalar(" ", texts.type))
+            # Each entry of a heavy stripe goes to the same part in every task.
+            codes = np.append(words.stripe_of(keys), np.iinfo(np.int64).max) if keys else np.array([np.iinfo(np.int64).max])
+            by_code = np.argsort(codes)
+            place = by_code[np.searchsorted(codes[by_code], stripe)]
+            hit = np.flatnonzero(codes[place] == stripe)
+            part = np.zeros(len(n), dtype=np.int64)
             hashes = pd.util.hash_array(following.take(pa.array(hit)).to_numpy(zero_copy_only=False), categorize=False)
-            split[hit] = hashes % parts[hit].astype(np.uint64)
-            order = np.lexsort((split, word, lang))
-            lang, word, split = lang[order], word[order], split[order]
-            new = np.append(True, (np.diff(lang) != 0) | (np.diff(word) != 0) | (np.diff(split) != 0))
-            at = np.flatnonzero(new)
-            bounds = np.append(at, len(order))
-            nexts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), following.take(pa.array(order))), pa.scalar("\n", known.type))
+            part[hit] = 1 + (hashes % sizes[place[hit]].astype(np.uint64)).astype(np.int64)
+            group = stripe * (sizes.max() + 1) + part
+            order = np.argsort(group)
+            at = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
+            bounds, heads = np.append(at, len(order)), order[at]
+            nexts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(bounds), following.take(pa.array(order))), pa.scalar("\n", texts.type))
             yield pa.record_batch(
-                [langs.dictionary.take(pa.array(lang[at])), known.take(pa.array(word[at])).cast(pa.string()), pa.array(split[at], pa.int32()),
-                 nexts.cast(pa.string()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(n[order], pa.int32()))],
-                names=["lang", "word", "split", "nexts", "counts"],
+                [words.lang(stripe[heads]), words.word(stripe[heads]), pa.array(part[heads], pa.int32()), nexts.cast(pa.string()),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(n[order], pa.int32()))],
+                names=["lang", "word", "part", "nexts", "counts"],
             )
 
     return run_stripes
 
 
-_ENTRIES = pa.schema([("lang", pa.string()), ("word", pa.string()), ("split", pa.int32()), ("next", pa.large_string()), ("n", pa.int64())])
-
-
-def _merged(heavy: set[tuple[str, str]], min_count: int):
+def _merged(min_count: int):
     """Merge stripes that come sorted by word, and give the counts of their phrases.
 
     Phrases rarer than ``min_count`` are left out, except pairs in a part of a
     stripe, which have to be added up with those of its other parts.
     """
-    def phrases(entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        parts = pc.split_pattern(entries["next"], " ")
-        table = entries.drop_columns(["next", "split"]).append_column("second", pc.list_element(parts, 0))
-        third = pc.list_element(parts, 1)
-        threes = table.append_column("third", third).filter(pc.and_(pc.greater_equal(entries["n"], min_count), pc.not_equal(third, "")))
-        pairs = _counted(table.filter(pc.not_equal(table["second"], "")))
-        whole = np.fromiter((key not in heavy for key in zip(pairs["lang"].to_pylist(), pairs["word"].to_pylist())), bool, len(pairs)) if heavy else True
-        pairs = pairs.filter(pa.array(~(whole & (pairs["n"].to_numpy() < min_count)), pa.bool_()))
-        for found, names in ((pairs, ["word", "second"]), (threes, ["word", "second", "third"])):
-            for batch in found.combine_chunks().to_batches():
-                columns = [batch.column(name).cast(pa.string()) for name in names]
-                columns += [pa.nulls(len(batch), pa.string())] * (3 - len(names))
-                yield pa.record_batch([batch.column("lang"), *columns, batch.column("n")], names=["lang", "w1", "w2", "w3", "f"])
+    def phrases(stripe: np.ndarray, code: np.ndarray, n: np.ndarray, nexts: pa.Array, heads: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = pc.split_pattern(nexts, " ")
+        second, third = pc.list_element(words, 0).dictionary_encode(), pc.list_element(words, 1)
+        seconds = len(second.dictionary)
+        pairs, total = _summed(stripe * seconds + second.indices.to_numpy()[code], n)
+        named = pc.not_equal(second.dictionary, "").to_numpy(zero_copy_only=False)[pairs % seconds]
+        split = heads.column(2).to_numpy()[pairs // seconds] > 0
+        kept = named & (split | (total >= min_count))
+        pairs, total = pairs[kept], total[kept]
+        often = np.flatnonzero(n >= min_count)
+        often = often[pc.not_equal(third, "").to_numpy(zero_copy_only=False)[code[often]]]
+        for own, following, count in (
+            (pairs // seconds, [second.dictionary.take(pa.array(pairs % seconds)), pa.nulls(len(pairs), pa.string())], total),
+            (stripe[often], [words.take(pa.array(code[often])) for words in (second.dictionary_decode(), third)], n[often]),
+        ):
+            columns = [heads.column(k).take(pa.array(own)) for k in (0, 1)] + [words.cast(pa.string()) for words in following]
+            yield pa.record_batch([*columns, pa.array(count)], names=["lang", "w1", "w2", "w3", "f"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_stripe = _ENTRIES.empty_table()
+        head, open_nexts, open_n = None, pa.array([], pa.large_string()), np.zeros(0, dtype=np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             lists = pc.split_pattern(batch.column(3).cast(pa.large_string()), "\n")
-            rows = pc.list_parent_indices(lists)
-            entries = pa.table([*(batch.column(k).take(rows) for k in range(3)), pc.list_flatten(lists), pc.list_flatten(batch.column(4)).cast(pa.int64())], schema=_ENTRIES)
-            merged = _counted(pa.concat_tables([open_stripe, entries])).select(_ENTRIES.names).combine_chunks()
-            # The stripe of the last row may go on in the next batch.
-            last = pc.and_(pc.and_(pc.equal(merged["lang"], batch.column(0)[-1]), pc.equal(merged["word"], batch.column(1)[-1])),
-                           pc.equal(merged["split"], batch.column(2)[-1]))
-            open_stripe = merged.filter(last)
-            yield from phrases(merged.filter(pc.invert(last)))
-        yield from phrases(open_stripe)
+            rows = pa.RecordBatch.from_arrays(batch.columns[:3], names=["lang", "word", "part"])
+            if head is not None:
+                rows = pa.concat_batches([head, rows])
+            same = [pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in rows.columns]
+            number = np.append(0, np.cumsum(~np.logical_and.reduce(same)))
+            heads = rows.take(pa.array(np.flatnonzero(np.append(True, np.diff(number)))))
+            stripe = np.append(np.zeros(len(open_n), dtype=np.int64), number[-batch.num_rows:][pc.list_parent_indices(lists).to_numpy()])
+            n = np.append(open_n, pc.list_flatten(batch.column(4)).to_numpy().astype(np.int64))
+            nexts = pa.concat_arrays([open_nexts, pc.list_flatten(lists)])
+            # A whole stripe that is rare has no frequent phrase.  The last one may go on in the next batch.
+            last = len(heads) - 1
+            wanted = (np.bincount(stripe, n) >= min_count) | (heads.column(2).to_numpy() > 0)
+            wanted[last] = True
+            kept = np.flatnonzero(wanted[stripe])
+            coded = nexts.take(pa.array(kept)).dictionary_encode()
+            size = len(coded.dictionary)
+            keys, n = _summed(stripe[kept] * size + coded.indices.to_numpy(), n[kept])
+            stripe, code = np.divmod(keys, size)
+            done = np.searchsorted(stripe, last)
+            head, open_nexts, open_n = heads.slice(last), coded.dictionary.take(pa.array(code[done:])), n[done:]
+            yield from phrases(stripe[:done], code[:done], n[:done], coded.dictionary, heads)
+        if head is not None:
+            yield from phrases(np.zeros(len(open_n), dtype=np.int64), np.arange(len(open_n)), open_n, open_nexts, head)
 
     return merge
 
@@ -198,10 +227,10 @@ def count_phrases(rows: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame
     total = words.agg(F.sum("n")).first()[0] or 0
     # Fewer than SHARES words can have such a share of all words.
     heavy = {(r.lang, r.word): 1 + SPLITS * r.n * SHARES // total for r in words.where(F.col("n") * SHARES > total).collect()}
-    stripes = rows.mapInArrow(_stripes(heavy), "lang string, word string, split int, nexts string, counts array<int>")
-    keys = ["lang", "word", "split"]
+    stripes = rows.mapInArrow(_stripes(heavy), "lang string, word string, part int, nexts string, counts array<int>")
+    keys = ["lang", "word", "part"]
     sorted_stripes = stripes.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    found = sorted_stripes.mapInArrow(_merged(set(heavy), min_count), "lang string, w1 string, w2 string, w3 string, f long")
+    found = sorted_stripes.mapInArrow(_merged(min_count), "lang string, w1 string, w2 string, w3 string, f long")
     return words, saved(found.groupBy("lang", "w1", "w2", "w3").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count), "phrases")
 
 
