@@ -30,6 +30,9 @@ SHARES = 1000
 PARTS = 8
 """Copies of each phrase count that rarer phrases look up, so that frequent words don't meet in one task."""
 
+TOP_PARTS = 64
+"""Parts of a language's phrases that are ranked on their own first."""
+
 UNKNOWN = "und"
 
 _END, _GAP = 10, 32
@@ -274,6 +277,9 @@ def collocations(
     square = (wide["a"] * wide["a"]).cast("decimal(31,0)") * F.lit(1_000_000).cast("decimal(7,0)")
     scored = cuts.withColumn("product", wide["l"] * wide["r"]).withColumn("square", square).withColumn("score", F.expr("square div product"))
     weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), F.asc("phrase"))
-    best = weakest.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    best = weakest.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(TOP_PARTS)))
+    # The best of each part first, so that the last step ranks a bounded number of phrases of a language.
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), F.asc("phrase"))
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
