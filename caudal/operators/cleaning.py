@@ -31,27 +31,23 @@ BAD_AMOUNT = "monto_invalido"
 REQUIRED = ("fecha", "monto", "tipo_operacion", "moneda")
 
 
-def mark_first(lines: DataFrame, key: str = "id_movimiento", order=LANDED_ORDER, last: bool = False,
-               flag: str = "es_primera") -> DataFrame:
-    """Add a boolean ``flag``: the row is the first (or last) of its key in ``order``.
-
-    Rows with a non-null key are ranked inside their key.  Rows with a null
-    key form one key; they are not ranked in one window partition (which
-    would put them all in one task) but compared with a global minimum, a
-    one-row aggregate.
+UNKEYED_PARTS = 64
+"""Parts that the rows without a key are ranked in, so that no task gets them all."""
+
+
+def mark_first(lines: DataFrame, key: str = "id_movimiento", order=LANDED_ORDER, flag: str = "es_primera") -> DataFrame:
+    """Add a boolean ``flag``: the row is the first of its key in ``order``.
+
+    All rows are ranked in one pass.  Those with a null key form one key, but
+    are spread over several window partitions; the first of them all comes from
+    a scan of only the key and the order of these rows.
     """
-    direction = F.desc if last else F.asc
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*[direction(c) for c in order]))
-    keyed = lines.where(F.col(key).isNotNull()).select("*", (rank == 1).alias(flag))
-
-    unkeyed = lines.where(F.col(key).isNull())
-    pick = F.max if last else F.min
-    boundary = unkeyed.agg(pick(F.struct(*[F.col(c) for c in order])).alias("_frontera"))
-    position = F.struct(*[F.col(c) for c in order])
-    unkeyed = unkeyed.crossJoin(F.broadcast(boundary)).select(
-        *[F.col(c) for c in lines.columns], (position == F.col("_frontera")).alias(flag)
-    )
-    return keyed.unionByName(unkeyed)
+    position = F.struct(*order)
+    first_unkeyed = lines.where(F.col(key).isNull()).agg(F.min(position)).scalar()
+    part = F.when(position == first_unkeyed, 0).otherwise(1 + F.pmod(F.xxhash64(*order), F.lit(UNKEYED_PARTS)))
+    parted = lines.withColumn("_parte", F.when(F.col(key).isNotNull(), 0).otherwise(part))
+    rank = F.row_number().over(Window.partitionBy(key, "_parte").orderBy(*order))
+    return parted.withColumn(flag, (rank == 1) & (F.col("_parte") == 0)).drop("_parte")
 
 
 def classify_lines(raw_lines: DataFrame, deduplicate: bool = True) -> DataFrame:
