@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import cleaning
-from caudal.plans import analytics, dashboard, distribution, ingestion, landed_reports, quality, report_run, stored_reports
+from caudal.plans import (
+    analytics, arrivals, dashboard, distribution, ingestion, landed_reports, movements, quality, report_run, stored_reports,
+)
 from caudal.session import checkpoint_dir, job_folder
 from caudal.sources import tables
 from caudal.sources.landed import read_movements as _null_na_tokens
@@ -104,6 +106,21 @@ def sliced_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_reports.daily_report(sliced)
 
 
+def _clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ledger with the arrival time of each movement's line."""
+    return cleaning.clean_ledger(classified_lines(spark, data_dir), tables.product_catalog(spark, data_dir), keep=("recibido",))
+
+
+def executive_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive summary of every past arrival date."""
+    return arrivals.executive_summary_backfill(_clean_arrivals(spark, data_dir), tables.landed_lines(spark, data_dir))
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported days whose net flow changed later."""
+    return arrivals.report_restatements(_clean_arrivals(spark, data_dir), tables.landed_lines(spark, data_dir))
+
+
 # ----------------------------------------------------------------------------
 # Reports over the stored ledger
 # ----------------------------------------------------------------------------
@@ -256,6 +273,18 @@ def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.counterparty_concentration(_ledger(spark, data_dir))
 
 
+def recover_from_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.recover_from_descriptions(_ledger(spark, data_dir), _catalog(spark, data_dir))
+
+
+def cash_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.cash_book(_ledger(spark, data_dir))
+
+
+def product_flow_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.product_flow_as_named(_ledger(spark, data_dir), tables.read_table(spark, data_dir, "productos_vigencia"))
+
+
 # ----------------------------------------------------------------------------
 # Data quality
 # ----------------------------------------------------------------------------

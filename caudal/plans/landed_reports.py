@@ -36,11 +36,20 @@ def _flow_measures():
     ]
 
 
+def daily_totals(clean: DataFrame, *by: str) -> DataFrame:
+    """Flows and counts per (fecha, moneda), from which every sheet about days and months follows.
+
+    ``filas`` counts all movements, ``n_operaciones`` those with an id.  Further
+    columns to group by can be named.
+    """
+    return clean.groupBy(*by, "fecha", "moneda").agg(
+        *_flow_measures(), F.count("id_movimiento").alias("n_operaciones"), F.count(F.lit(1)).alias("filas")
+    )
+
+
 def daily_flow(clean: DataFrame) -> DataFrame:
     """Inflow, outflow, net flow and operation count per (fecha, moneda)."""
-    return clean.groupBy("fecha", "moneda").agg(
-        *_flow_measures(), F.count("id_movimiento").alias("n_operaciones")
-    )
+    return daily_totals(clean).drop("filas")
 
 
 def daily_report(clean: DataFrame) -> DataFrame:
@@ -101,23 +110,25 @@ def alerts_from_report(report: DataFrame, currency: str = PEN) -> DataFrame:
 def alerts_or_notice(alerts: DataFrame) -> DataFrame:
     """The alert rows with a null mensaje, or one notice row when there is none.
 
-    Stays lazy: the notice is kept only when a one-row count of the alerts is 0.
+    One row is joined to all alerts, of which there is at most one a day.
+    Without any, it stays alone and becomes the notice.
     """
-    rows = alerts.select("fecha", "flujo_neto", "saldo_acumulado", "estado", F.lit(None).cast("string").alias("mensaje"))
-    count = alerts.agg(F.count(F.lit(1)).alias("_n"))
-    notice = count.where("_n = 0").select(
-        F.lit(None).cast("date").alias("fecha"),
-        F.lit(None).cast("decimal(38,2)").alias("flujo_neto"),
-        F.lit(None).cast("decimal(38,2)").alias("saldo_acumulado"),
-        F.lit(None).cast("string").alias("estado"),
-        F.lit(NO_ALERTS_NOTICE).alias("mensaje"),
-    )
-    return rows.unionByName(notice)
+    one = alerts.sparkSession.range(1).select()
+    rows = one.join(F.broadcast(alerts), F.lit(True), "left")
+    notice = F.when(F.col("estado").isNull(), F.lit(NO_ALERTS_NOTICE)).alias("mensaje")
+    return rows.select(*alerts.columns, notice).orderBy("flujo_neto", "fecha")
 
 
 def monthly_summary(clean: DataFrame) -> DataFrame:
     """Inflow, outflow and net flow per calendar month and currency."""
-    return clean.groupBy(month_label(F.col("fecha")).alias("mes"), "moneda").agg(*_flow_measures())
+    return monthly_from_daily(daily_totals(clean))
+
+
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """The monthly summary from the daily totals."""
+    return daily.groupBy(month_label(F.col("fecha")).alias("mes"), "moneda").agg(
+        *[report_money(F.sum(name)).alias(name) for name in ("total_ingresos", "total_egresos", "flujo_neto")]
+    )
 
 
 def ledger_detail(clean: DataFrame) -> DataFrame:
@@ -147,16 +158,16 @@ def slice_ledger(clean: DataFrame, currencies=None, products=None, start=None, e
     return clean.where(cond)
 
 
-def executive_summary(clean: DataFrame, currencies: tuple[str, str] = (PEN, USD)) -> DataFrame:
-    """One row: period, operation count, operating days, per-currency totals and alert days.
+def executive_summary(clean: DataFrame) -> DataFrame:
+    """One row: period, operation count, operating days, per-currency totals and alert days."""
+    return summary_from_daily(daily_totals(clean))
+
+
+def summary_from_daily(daily: DataFrame, currencies: tuple[str, str] = (PEN, USD)) -> DataFrame:
+    """The executive summary from the daily totals.
 
-    Everything comes from one aggregate of the ledger per (fecha, moneda);
-    the summary then reads that small table.  On an empty ledger counts and
-    totals are 0 and dates null.
+    Without any movement counts and totals are 0 and dates null.
     """
-    daily = clean.groupBy("fecha", "moneda").agg(
-        F.count(F.lit(1)).alias("_filas"), *_flow_measures()
-    )
     zero = F.lit(0).cast("decimal(38,2)")
 
     def currency_total(code: str, column: str):
@@ -167,7 +178,7 @@ def executive_summary(clean: DataFrame, currencies: tuple[str, str] = (PEN, USD)
     return daily.agg(
         F.min("fecha").alias("fecha_inicio"),
         F.max("fecha").alias("fecha_fin"),
-        F.coalesce(F.sum("_filas"), F.lit(0)).cast("bigint").alias("total_operaciones"),
+        F.coalesce(F.sum("filas"), F.lit(0)).cast("bigint").alias("total_operaciones"),
         F.count_distinct("fecha").alias("dias_operativos"),
         *[
             currency_total(code, column).alias(f"{code.lower()}_{suffix}")
@@ -202,15 +213,19 @@ def executive_summary_text(summary: DataFrame) -> DataFrame:
     return summary.select(F.inline(lines)).select(F.col("orden").cast("int"), "etiqueta", "valor")
 
 
-def report_sheets(clean: DataFrame) -> dict[str, DataFrame]:
-    """The six report datasets by name, in report order."""
+def report_sheets(clean: DataFrame, daily: DataFrame) -> dict[str, tuple[DataFrame, list]]:
+    """The six report datasets by name, in report order, each with the order of its rows.
+
+    ``daily`` holds the daily totals of ``clean``.  The full data has no order.
+    """
+    report = daily_report_from_flow(daily.drop("filas"))
     return {
-        "flujo_diario": daily_report(clean),
-        "resumen_mensual": monthly_summary(clean),
-        "por_producto": product_summary(clean),
-        "top_contrapartes": counterparty_ranking(clean),
-        "alertas_liquidez": alerts_or_notice(liquidity_alerts(clean)),
-        "data_completa": ledger_detail(clean),
+        "flujo_diario": (report, ["fecha", "moneda"]),
+        "resumen_mensual": (monthly_from_daily(daily), ["mes", "moneda"]),
+        "por_producto": (product_summary(clean), [F.desc("total_ingresos"), "nombre_producto", "moneda"]),
+        "top_contrapartes": (counterparty_ranking(clean), [F.desc("volumen_total"), "contraparte"]),
+        "alertas_liquidez": (alerts_or_notice(alerts_from_report(report)), ["flujo_neto", "fecha"]),
+        "data_completa": (ledger_detail(clean), []),
     }
 
 

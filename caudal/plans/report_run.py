@@ -1,4 +1,4 @@
-"""The treasury report run: landed lines and catalogue in, six datasets out."""
+"""The treasury report run: movements and catalogue in, six datasets out."""
 
 from __future__ import annotations
 
@@ -7,32 +7,52 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.functions.dates import parse_iso_date
 from caudal.operators.cleaning import classify_lines, clean_ledger, cleaning_audit
-from caudal.plans.landed_reports import executive_summary, report_sheets
-from caudal.sinks.datasets import write_dataset, written_rows
+from caudal.plans.landed_reports import daily_totals, report_sheets, summary_from_daily
+from caudal.sinks.datasets import kept_table, write_dataset, write_sorted, written_rows
+from caudal.sources.csv_files import read_catalog_csv, read_movement_csv
 
 
 def treasury_report(spark: SparkSession, landed: DataFrame, catalog: DataFrame, out_root: str,
                     run_date: str | None = None) -> DataFrame:
     """Clean the landed lines and write the report datasets under out_root/run_date.
 
-    The classified lines are checkpointed once (the deduplication shuffle
-    runs once for all datasets), and every kept date is parsed before the
-    first write, so a bad date fails the run with nothing written.  Each
-    dataset replaces the one of an earlier run of the same date.  The
-    executive summary and cleaning audit are written beside them as
-    ``_resumen_ejecutivo`` and ``_auditoria_limpieza``.  Returns (hoja, filas).
+    The lines are classified once and kept as a table.  Every date of a kept
+    line is parsed on the way, so a bad date fails the run with nothing
+    written.  The sheets about days and months come from one table of daily
+    totals.  Each dataset replaces the one of an earlier run of the same date,
+    and its rows stand in the order of the report.  The executive summary and
+    cleaning audit are written beside them as ``_resumen_ejecutivo`` and
+    ``_auditoria_limpieza``.  Returns (hoja, filas).
     """
     run_date = run_date or dt.date.today().isoformat()
-    classified = classify_lines(landed).checkpoint()
+    parsed = F.when(F.col("motivo").isNull(), parse_iso_date(F.col("fecha")))
+    classified = kept_table(classify_lines(landed).withColumn("fecha_valor", parsed), "clasificadas")
     clean = clean_ledger(classified, catalog)
-    clean.agg(F.count("fecha")).collect()  # parses every kept date; raises on a bad one
+    daily = kept_table(daily_totals(clean), "totales_diarios")
     run_dir = f"{out_root.rstrip('/')}/{run_date}"
     counts = []
-    for name, df in report_sheets(clean).items():
+    for name, (df, order) in report_sheets(clean, daily).items():
         path = f"{run_dir}/{name}"
-        write_dataset(df, path)
+        if order:
+            write_sorted(df, path, order)
+        else:
+            write_dataset(df, path)
         counts.append((name, written_rows(spark, path)))
-    write_dataset(executive_summary(clean), f"{run_dir}/_resumen_ejecutivo")
+    write_dataset(summary_from_daily(daily), f"{run_dir}/_resumen_ejecutivo")
     write_dataset(cleaning_audit(classified), f"{run_dir}/_auditoria_limpieza")
     return spark.createDataFrame(counts, "hoja string, filas bigint")
+
+
+def csv_treasury_report(spark: SparkSession, movements_path: str, catalog_path: str, out_root: str,
+                        run_date: str | None = None) -> DataFrame:
+    """The whole report run over CSV files of movements and products; returns its full-data sheet.
+
+    Files of movements are taken in the order of their paths, lines in the
+    order of the file.
+    """
+    run_date = run_date or dt.date.today().isoformat()
+    lines, catalog = read_movement_csv(spark, movements_path), read_catalog_csv(spark, catalog_path)
+    treasury_report(spark, lines, catalog, out_root, run_date)
+    return spark.read.parquet(f"{out_root.rstrip('/')}/{run_date}/data_completa")
