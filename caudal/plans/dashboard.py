@@ -3,7 +3,7 @@ product distribution, KPI cards and critical days, and their refresh job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.dates import month_label
@@ -23,6 +23,11 @@ def _monto():
     return F.col("monto")
 
 
+def _operations(count: Column | None) -> Column:
+    """The number of movements in a group: its rows, unless each stands for several."""
+    return F.count(F.lit(1)) if count is None else count.cast("bigint")
+
+
 def monthly_net_by_currency(ledger: DataFrame, currencies: tuple[str, ...] = (PEN, USD)) -> DataFrame:
     """One row per month with the net flow of each currency side by side (null when absent).
 
@@ -45,11 +50,11 @@ FROM movimientos WHERE fecha IS NOT NULL GROUP BY 1
 """
 
 
-def product_distribution(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_distribution(ledger: DataFrame, catalog: DataFrame, operations: Column | None = None) -> DataFrame:
     """Inflow and gross volume per product name and currency, unknown products kept (null name)."""
     joined = with_product_name(ledger, catalog, how="left", one_name_per_id=False)
     agg = joined.groupBy("nombre_producto", "moneda").agg(
-        F.count(F.lit(1)).alias("n_operaciones"),
+        _operations(operations).alias("n_operaciones"),
         report_money(inflow_total(_tipo(), _monto())).alias("total_ingresos"),
         report_money(F.sum(_monto())).alias("volumen_total"),
     )
@@ -65,10 +70,10 @@ GROUP BY 1, 2 ORDER BY total_ingresos DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAS
 """
 
 
-def kpi_totals(ledger: DataFrame) -> DataFrame:
+def kpi_totals(ledger: DataFrame, operations: Column | None = None) -> DataFrame:
     """Dashboard cards: operations, inflow, outflow and net flow per currency."""
     return ledger.groupBy("moneda").agg(
-        F.count(F.lit(1)).alias("n_operaciones"),
+        _operations(operations).alias("n_operaciones"),
         report_money(inflow_total(_tipo(), _monto())).alias("total_ingresos"),
         report_money(outflow_total(_tipo(), _monto())).alias("total_egresos"),
         report_money(net_total(_tipo(), _monto())).alias("flujo_neto"),
@@ -104,13 +109,17 @@ FROM b WHERE fecha IS NOT NULL AND flujo_neto < 0 ORDER BY flujo_neto, fecha LIM
 """
 
 
-def dashboard_datasets(ledger: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five dashboard datasets by name."""
+def dashboard_datasets(ledger: DataFrame, catalog: DataFrame, operations: Column | None = None) -> dict[str, DataFrame]:
+    """The five dashboard datasets by name.
+
+    ``ledger`` may also hold sums of movements of one day, currency, product and
+    direction; then ``operations`` counts the movements of a group.
+    """
     return {
         "flujo_mensual": monthly_net_by_currency(ledger),
         "liquidez": liquidity_position(ledger),
-        "productos": product_distribution(ledger, catalog),
-        "kpis": kpi_totals(ledger),
+        "productos": product_distribution(ledger, catalog, operations),
+        "kpis": kpi_totals(ledger, operations),
         "dias_criticos": critical_days(ledger),
     }
 

@@ -181,26 +181,6 @@ def upsert_batch(landed: DataFrame) -> DataFrame:
     return last_valid_per_id(classify_lines(landed))
 
 
-def merge_by_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows whose id is not in the batch (repeats kept), plus the batch rows."""
-    replaced = stored.join(batch.select("id_movimiento"), "id_movimiento", "left_anti")
-    return replaced.select(*LEDGER_COLUMNS).unionByName(batch.select(*LEDGER_COLUMNS))
-
-
-def upsert_movements(landed: DataFrame, ledger_path: str) -> DataFrame:
-    """Merge the landed movements into the ledger at ledger_path, replacing it.
-
-    The merged table is checkpointed before the overwrite, because the
-    overwrite deletes the files it was computed from.  Running it again with
-    the same batch gives the same table.
-    """
-    spark = landed.sparkSession
-    stored = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
-    merged = merge_by_id(stored, upsert_batch(landed)).checkpoint()
-    merged.write.mode("overwrite").parquet(ledger_path)
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
-
-
 def partition_by_month(ledger: DataFrame, out_path: str) -> DataFrame:
     """Write the ledger partitioned by mes ('yyyy-MM' of fecha), replacing an earlier copy.
 

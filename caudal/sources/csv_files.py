@@ -25,6 +25,11 @@ def _whole_number(name: str, kind: str) -> Column:
     return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), wrong))
 
 
+def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV files with every field as text, exactly as written."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+
+
 def read_movement_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered movement CSV files as landed lines, ready for the cleaning.
 
@@ -33,7 +38,7 @@ def read_movement_csv(spark: SparkSession, path: str) -> DataFrame:
     file, so the order holds, but numbers have gaps) and ``recibido`` is the
     time the file was last written.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = read_csv_fields(spark, path)
     made = {
         "id_movimiento": _whole_number("id_movimiento", "bigint"),
         "producto_id": _whole_number("producto_id", "int"),
@@ -46,7 +51,7 @@ def read_movement_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The product catalogue from CSV (producto_id, nombre_producto)."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = read_csv_fields(spark, path)
     return raw.select(
         _whole_number("producto_id", "int").alias("producto_id"),
         null_if_na_token(F.col("nombre_producto")).alias("nombre_producto"),
