@@ -5,44 +5,47 @@ Pipeline:
 1. ``readStream`` of the landing folder (Parquet files of landed lines),
    files taken in arrival order (modification time), a bounded number per
    micro-batch.
-2. A stateful ``applyInPandasWithState`` keyed by ``id_movimiento`` keeps,
-   for every id, whether a line has already decided it.  The first line of
-   an id over the whole stream is emitted once; later lines of that id,
-   in the same batch or after a restart, are dropped.  All null ids share
-   one key.  The state lives in the query's checkpoint, so a restart
-   resumes exactly where the last committed batch ended.
-3. ``foreachBatch`` cleans the emitted first lines (stages 2-4 of the
-   batch cleaning) and hands them to a handler that maintains its outputs.
-   Every output of batch ``k`` is written to a ``lote=k`` partition with
-   overwrite, so a replayed batch rewrites the same files: results are
-   exactly once across stops and restarts.
-
-Handlers keep running results as a chain of snapshots: snapshot ``k`` is
-snapshot ``k-1`` plus the batch's delta, aggregated per (fecha, moneda),
-which stays bounded by the calendar.  Derived tables (balances, alerts) are
-recomputed from the snapshot each batch, so a late line updates every later
-balance and can withdraw an alert.
+2. A streaming aggregation by ``id_movimiento`` keeps the first line of each id
+   and when its lines arrived.  An id whose lines all came with the current
+   micro-batch is new and its first line goes on; later lines of an id are
+   dropped, also after a restart.  Lines without an id are one id; each task
+   hands on only the first of its own.  The state lies in the query's
+   checkpoint, kept by RocksDB.
+3. ``foreachBatch`` cleans the first lines (the later stages of the batch
+   cleaning) and maintains the outputs of the job.
+
+Results are stored in ``StoredTables`` under the number of their micro-batch.
+A batch that runs again after a stop replaces what it had written, so every
+line counts exactly once.  Running results are the last snapshot plus the
+batch's change, added up per (fecha, moneda), which stays bounded by the
+calendar.  Balances and alerts are computed from the new snapshot, so a late
+line updates every later balance and can withdraw an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from caudal.functions.dates import utc_date
-from caudal.functions.money import inflow_total, outflow_total
 from caudal.operators.cleaning import classify_lines, clean_ledger
 from caudal.plans import landed_reports
+from caudal.plans.ledger_store import append_movements, appended_movements
 from caudal.schema import LANDED_ORDER, LANDED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from caudal.sinks.datasets import dataset_exists
+from caudal.sinks.versions import StoredTables, WHOLE
 
-BATCH = "lote"
-LEDGER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
 LATE_AFTER_DAYS = 7
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+DAILY, REPORT, ALERTS, LATE, CONFLICTS = "flujo_diario", "reporte_diario", "alertas", "cuarentena", "conflictos"
+DAILY_SCHEMA = StructType.fromDDL(
+    "fecha date, moneda string, total_ingresos decimal(38,2), total_egresos decimal(38,2), flujo_neto decimal(38,2), n_operaciones bigint"
+)
+LATE_SCHEMA = StructType(LEDGER_SCHEMA.fields + StructType.fromDDL("archivo string, linea bigint, dias_retraso int").fields)
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
@@ -55,89 +58,22 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     )
 
 
-def _first_line_of_id(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest line (archivo, linea) of an id unless an earlier batch already decided it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(list(LANDED_ORDER), kind="mergesort").head(1)
-        if best is None or (top.iloc[0]["archivo"], top.iloc[0]["linea"]) < (best.iloc[0]["archivo"], best.iloc[0]["linea"]):
-            best = top
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def first_lines(stream: DataFrame) -> DataFrame:
-    """The first line of every id over the whole stream (stateful, checkpointed)."""
-    return stream.groupBy("id_movimiento").applyInPandasWithState(
-        _first_line_of_id,
-        outputStructType=LANDED_SCHEMA,
-        stateStructType="decidido boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+    """Ids with lines in the current micro-batch: the first line of each, and whether it is new.
 
-
-def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if not dataset_exists(spark, root):
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
-    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(root)
-
-
-def _daily_delta(clean: DataFrame) -> DataFrame:
-    tipo, monto = F.col("tipo_operacion"), F.col("monto")
-    return clean.groupBy("fecha", "moneda").agg(
-        inflow_total(tipo, monto).cast("decimal(38,2)").alias("total_ingresos"),
-        outflow_total(tipo, monto).cast("decimal(38,2)").alias("total_egresos"),
-        F.sum("monto_neto").cast("decimal(38,2)").alias("flujo_neto"),
-        F.count("id_movimiento").alias("n_operaciones"),
+    Rows without ``archivo`` are ids of stored movements (``guardado``).
+    """
+    landed = F.col("archivo").isNotNull()
+    others = [name for name in stream.columns if name not in LANDED_ORDER]
+    # The current time is that of the micro-batch, also when it runs again.
+    arrived = F.when(landed, F.col("_ahora"))
+    return stream.withColumn("_ahora", F.current_timestamp()).groupBy(F.col("id_movimiento").alias("_id")).agg(
+        F.min(F.when(landed, F.struct(*LANDED_ORDER, *others))).alias("primera"),
+        (F.min(arrived) == F.max(arrived)).alias("nueva"),
+        F.max(~landed).alias("guardado"),
     )
 
 
-DAILY_SCHEMA = ("fecha date, moneda string, total_ingresos decimal(38,2), total_egresos decimal(38,2), "
-                "flujo_neto decimal(38,2), n_operaciones bigint")
-
-
-class DailyFlowState:
-    """Running daily flow per (fecha, moneda) as a chain of per-batch snapshots."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def advance(self, spark: SparkSession, delta: DataFrame, batch_id: int) -> DataFrame:
-        """Write snapshot ``batch_id`` = latest earlier snapshot + delta; return it."""
-        earlier = _read_batches(spark, self.root, DAILY_SCHEMA).where(F.col(BATCH) < batch_id)
-        last = earlier.agg(F.max(BATCH)).first()[0]
-        base = earlier.where(F.col(BATCH) == last).drop(BATCH) if last is not None else delta.limit(0)
-        merged = base.unionByName(delta).groupBy("fecha", "moneda").agg(
-            F.sum("total_ingresos").cast("decimal(38,2)").alias("total_ingresos"),
-            F.sum("total_egresos").cast("decimal(38,2)").alias("total_egresos"),
-            F.sum("flujo_neto").cast("decimal(38,2)").alias("flujo_neto"),
-            F.sum("n_operaciones").cast("bigint").alias("n_operaciones"),
-        )
-        _write_batch(merged, self.root, batch_id)
-        return spark.read.parquet(f"{self.root}/{BATCH}={batch_id}")
-
-    def latest(self, spark: SparkSession) -> DataFrame:
-        snapshots = _read_batches(spark, self.root, DAILY_SCHEMA)
-        last = snapshots.agg(F.max(BATCH)).first()[0]
-        return snapshots.where(F.col(BATCH) == last).drop(BATCH)
-
-
-def _balances(daily: DataFrame) -> DataFrame:
-    return landed_reports.daily_report_from_flow(daily)
-
-
 class LandedStreamJob:
     """One streaming job over landed files; subclasses say what each batch maintains."""
 
@@ -148,32 +84,46 @@ class LandedStreamJob:
         self.work_dir = work_dir.rstrip("/")
         self.catalog = catalog.select("producto_id", "nombre_producto")
         self.max_files_per_trigger = max_files_per_trigger
+        self.results = StoredTables(spark, self.path("resultados"))
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
-    def handle(self, clean: DataFrame, lines: DataFrame, batch_id: int) -> None:
+    def lines(self) -> DataFrame:
+        """The lines that the stream reads."""
+        return landed_file_stream(self.spark, self.landing_dir, self.max_files_per_trigger)
+
+    def handle(self, clean: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
     def result(self) -> DataFrame:
         raise NotImplementedError
 
-    def _process(self, first: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(first, deduplicate=False).persist()
-        clean = clean_ledger(classified, self.catalog, keep=(*LANDED_ORDER, "recibido"))
-        lines = classified.where(F.col("motivo").isNull())
-        self.handle(clean, lines, batch_id)
-        classified.unpersist()
+    def _process(self, ids: DataFrame, batch_id: int) -> None:
+        new = ids.where("nueva").select("primera.*", "guardado").persist()
+        clean = clean_ledger(classify_lines(new, deduplicate=False), self.catalog, keep=(*LANDED_ORDER, "recibido", "guardado"))
+        self.handle(clean, batch_id)
+        new.unpersist()
+        self.results.tidy()
+
+    def _add(self, table: str, rows: DataFrame, batch_id: int) -> dict[str, dict[str, str]]:
+        """A table with the rows of one more batch, for ``publish``."""
+        return {table: {**self.results.state().get(table, {}), str(batch_id): self.results.write(table, rows)[WHOLE]}}
 
     def run(self, available_now: bool = True, timeout_s: float | None = None) -> None:
         """Process the files present now (or keep running until timeout) and stop."""
-        stream = landed_file_stream(self.spark, self.landing_dir, self.max_files_per_trigger)
         writer = (
-            first_lines(stream).writeStream.foreachBatch(lambda df, bid: self._process(df, bid))
+            first_lines(self.lines()).writeStream.outputMode("update").foreachBatch(lambda df, batch_id: self._process(df, batch_id))
             .option("checkpointLocation", self.path("_checkpoint"))
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        query = writer.start()
+        name, provider = STATE_STORE
+        before = self.spark.conf.get(name, None)
+        self.spark.conf.set(name, provider)
+        try:
+            query = writer.start()
+        finally:
+            self.spark.conf.set(name, before) if before else self.spark.conf.unset(name)
         if available_now:
             query.awaitTermination()
         else:
@@ -184,85 +134,99 @@ class LandedStreamJob:
 class StreamDailyFlow(LandedStreamJob):
     """Daily flow per date and currency, kept up to date per batch."""
 
-    def handle(self, clean, lines, batch_id):
-        DailyFlowState(self.path("flujo_diario")).advance(self.spark, _daily_delta(clean), batch_id)
+    def derived(self, daily: DataFrame) -> dict[str, DataFrame]:
+        """Further tables that follow from the daily flow."""
+        return {}
+
+    def handle(self, clean: DataFrame, batch_id: int) -> None:
+        self.advance(clean, batch_id, {})
+
+    def advance(self, clean: DataFrame, batch_id: int, others: dict[str, dict[str, str]]) -> None:
+        """Add the batch to the last snapshot before it, and publish the new one with everything derived from it."""
+        version, snapshots = self.results.version(), self.results.state().get(DAILY, {})
+        earlier = max((int(part) for part in snapshots if int(part) < batch_id), default=None)
+        last = {} if earlier is None else {str(earlier): snapshots[str(earlier)]}
+        both = self.results.read_parts(last, DAILY_SCHEMA).unionByName(landed_reports.daily_flow(clean))
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in DAILY_SCHEMA.fields[2:]]
+        new = {str(batch_id): self.results.write(DAILY, both.groupBy("fecha", "moneda").agg(*sums))[WHOLE]}
+        daily = self.results.read_parts(new, DAILY_SCHEMA)
+        derived = {name: self.results.write(name, df) for name, df in self.derived(daily).items()}
+        self.results.publish({DAILY: {**last, **new}, **derived, **others}, version)
+
+    def daily(self) -> DataFrame:
+        snapshots = self.results.state().get(DAILY, {})
+        newest = max(snapshots, key=int, default=None)
+        return self.results.read_parts({} if newest is None else {newest: snapshots[newest]}, DAILY_SCHEMA)
 
     def result(self) -> DataFrame:
-        return DailyFlowState(self.path("flujo_diario")).latest(self.spark)
+        return self.daily()
 
 
 class StreamRunningBalance(StreamDailyFlow):
     """Daily report with running balances; a late line moves every later balance."""
 
-    def handle(self, clean, lines, batch_id):
-        snapshot = DailyFlowState(self.path("flujo_diario")).advance(self.spark, _daily_delta(clean), batch_id)
-        _write_batch(_balances(snapshot), self.path("reporte_diario"), batch_id)
+    def derived(self, daily):
+        return {REPORT: landed_reports.daily_report_from_flow(daily)}
 
     def result(self) -> DataFrame:
-        return _balances(super().result())
+        return landed_reports.daily_report_from_flow(self.daily())
 
 
 class StreamLiquidityAlerts(StreamDailyFlow):
     """Soles negative-flow alerts, added and withdrawn as late lines arrive."""
 
-    def handle(self, clean, lines, batch_id):
-        snapshot = DailyFlowState(self.path("flujo_diario")).advance(self.spark, _daily_delta(clean), batch_id)
-        _write_batch(landed_reports.alerts_from_report(_balances(snapshot)), self.path("alertas"), batch_id)
+    def derived(self, daily):
+        return {ALERTS: landed_reports.alerts_from_report(landed_reports.daily_report_from_flow(daily))}
 
     def result(self) -> DataFrame:
-        return landed_reports.alerts_from_report(_balances(super().result()))
+        return landed_reports.alerts_from_report(landed_reports.daily_report_from_flow(self.daily()))
 
 
 class StreamLateQuarantine(StreamDailyFlow):
     """Daily flow of on-time rows; rows more than a week late go to quarantine with their delay."""
 
-    def handle(self, clean, lines, batch_id):
-        rows = clean
+    def handle(self, clean, batch_id):
         delay = F.datediff(utc_date(F.col("recibido")), F.col("fecha"))
-        late = rows.where(delay > LATE_AFTER_DAYS)
-        _write_batch(late.select(*LEDGER_COLUMNS, "archivo", "linea", delay.cast("int").alias("dias_retraso")),
-                     self.path("cuarentena"), batch_id)
-        on_time = rows.where(~(delay > LATE_AFTER_DAYS))
-        DailyFlowState(self.path("flujo_diario")).advance(self.spark, _daily_delta(on_time), batch_id)
+        late = clean.where(delay > LATE_AFTER_DAYS)
+        late = late.select(*LEDGER_COLUMNS, *LANDED_ORDER, delay.cast("int").alias("dias_retraso"))
+        self.advance(clean.where(~(delay > LATE_AFTER_DAYS)), batch_id, self._add(LATE, late, batch_id))
 
     def quarantine(self) -> DataFrame:
-        return _read_batches(
-            self.spark, self.path("cuarentena"),
-            "id_movimiento bigint, fecha date, producto_id int, tipo_operacion string, monto decimal(15,2), "
-            "moneda string, contraparte string, descripcion string, archivo string, linea bigint, dias_retraso int",
-        )
+        return self.results.read(LATE, LATE_SCHEMA)
 
 
 class StreamIngestMovements(LandedStreamJob):
-    """Append cleaned rows with new ids to the ledger's stream segment; re-sent and null ids to conflicts.
+    """Append cleaned rows with new ids to the stored ledger; re-sent and null ids go to conflicts.
 
-    ``base_ledger`` is the stored ledger as it stood before the stream
-    started.  Its ids are probed with the (small) batch ids broadcast, so the
-    large table is only scanned, never shuffled.
+    The ids that the ledger held before the stream started enter its state with
+    the first micro-batch, so later ones don't read the ledger.
     """
 
-    def __init__(self, *args, base_ledger: DataFrame, appended_dir: str, **kwargs):
+    def __init__(self, *args, ledger: StoredTables, **kwargs):
         super().__init__(*args, **kwargs)
-        self.base_ids = base_ledger.select("id_movimiento")
-        self.appended_dir = appended_dir.rstrip("/")
-
-    def handle(self, clean, lines, batch_id):
-        rows = clean.select(*LEDGER_COLUMNS).persist()
-        batch_ids = rows.where(F.col("id_movimiento").isNotNull()).select("id_movimiento").distinct()
-        resent = self.base_ids.join(batch_ids, "id_movimiento", "left_semi").distinct()
-        resent = resent.withColumn("_reenviado", F.lit(True))
-        flagged = rows.join(resent, "id_movimiento", "left")
-        conflict = F.col("id_movimiento").isNull() | F.coalesce(F.col("_reenviado"), F.lit(False))
-        _write_batch(flagged.where(~conflict).drop("_reenviado"), self.appended_dir, batch_id)
-        _write_batch(flagged.where(conflict).drop("_reenviado"), self.path("conflictos"), batch_id)
-        rows.unpersist()
+        self.ledger = ledger
+        self.name = "flujo" + hashlib.sha1(self.work_dir.encode()).hexdigest()[:8] + "-"
+
+    def lines(self) -> DataFrame:
+        seed = self.path("ids_guardados")
+        if not dataset_exists(self.spark, f"{seed}/_SUCCESS"):
+            ids = self.ledger.read("movimientos", LEDGER_SCHEMA).select("id_movimiento").distinct()
+            empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA.fields[1:]]
+            ids.select("id_movimiento", *empty).write.mode("overwrite").parquet(seed)
+        # Without a limit all stored ids are in the first micro-batch.
+        return super().lines().unionByName(self.spark.readStream.schema(LANDED_SCHEMA).parquet(seed))
+
+    def handle(self, clean, batch_id):
+        rows = clean.withColumn("_conflicto", F.col("id_movimiento").isNull() | F.col("guardado"))
+        append_movements(self.ledger, rows.where("not _conflicto"), f"{self.name}{batch_id}")
+        conflicts = rows.where("_conflicto").select(*LEDGER_COLUMNS)
+        self.results.publish(self._add(CONFLICTS, conflicts, batch_id), self.results.version())
 
     def result(self) -> DataFrame:
-        return _read_batches(self.spark, self.appended_dir, LEDGER_DDL).drop(BATCH)
+        return appended_movements(self.ledger, self.name)
 
     def conflicts(self) -> DataFrame:
-        return _read_batches(self.spark, self.path("conflictos"), LEDGER_DDL).drop(BATCH)
-
+        return self.results.read(CONFLICTS, LEDGER_SCHEMA)
 
 
 STREAM_LATE_QUARANTINE_SQL = (
