@@ -28,7 +28,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from caudal.functions.dates import utc_date
 from caudal.operators.cleaning import classify_lines, clean_ledger
@@ -42,10 +42,11 @@ LATE_AFTER_DAYS = 7
 STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 DAILY, REPORT, ALERTS, LATE, CONFLICTS = "flujo_diario", "reporte_diario", "alertas", "cuarentena", "conflictos"
-DAILY_SCHEMA = StructType.fromDDL(
-    "fecha date, moneda string, total_ingresos decimal(38,2), total_egresos decimal(38,2), flujo_neto decimal(38,2), n_operaciones bigint"
-)
-LATE_SCHEMA = StructType(LEDGER_SCHEMA.fields + StructType.fromDDL("archivo string, linea bigint, dias_retraso int").fields)
+TOTAL_TYPES = {"total_ingresos": "decimal(38,2)", "total_egresos": "decimal(38,2)", "flujo_neto": "decimal(38,2)", "n_operaciones": "bigint"}
+DAILY_SCHEMA = "fecha date, moneda string, " + ", ".join(f"{name} {kind}" for name, kind in TOTAL_TYPES.items())
+LATE_SCHEMA = T.StructType([
+    *LEDGER_SCHEMA.fields, T.StructField("archivo", T.StringType()), T.StructField("linea", T.LongType()), T.StructField("dias_retraso", T.IntegerType()),
+])
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int) -> DataFrame:
@@ -147,7 +148,7 @@ class StreamDailyFlow(LandedStreamJob):
         earlier = max((int(part) for part in snapshots if int(part) < batch_id), default=None)
         last = {} if earlier is None else {str(earlier): snapshots[str(earlier)]}
         both = self.results.read_parts(last, DAILY_SCHEMA).unionByName(landed_reports.daily_flow(clean))
-        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in DAILY_SCHEMA.fields[2:]]
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in TOTAL_TYPES.items()]
         new = {str(batch_id): self.results.write(DAILY, both.groupBy("fecha", "moneda").agg(*sums))[WHOLE]}
         daily = self.results.read_parts(new, DAILY_SCHEMA)
         derived = {name: self.results.write(name, df) for name, df in self.derived(daily).items()}

@@ -44,6 +44,6 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the ledger tables of a folder as views."""
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for table in ("productos", "movimientos", "movimientos_crudos"):
+    for table in ("productos", "productos_vigencia", "movimientos", "movimientos_crudos"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con

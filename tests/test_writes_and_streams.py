@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from caudal.operators.cleaning import classify_lines, clean_ledger
-from caudal.plans import ingestion, landed_reports, report_run
+from caudal.plans import ingestion, landed_reports, ledger_store, report_run
 from caudal.schema import LEDGER_SCHEMA
 from caudal.streaming import landed_stream
 from tests.fixtures import DIRTY_LINES, catalog, landed
@@ -42,6 +42,14 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert header == "id_movimiento,fecha,producto_id,tipo_operacion,monto,moneda,contraparte,descripcion"
 
 
+def test_csv_export_is_in_date_order(spark, tmp_path):
+    rows = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=k * 7 % 90), 1, "ingreso", D("1.00"), "PEN", None, None) for k in range(90)]
+    ingestion.export_csv(_stored(spark, [*rows, STORED[3]]).repartition(5), str(tmp_path / "csv"))
+    lines = [line for part in sorted((tmp_path / "csv").glob("part-*.csv")) for line in part.read_text().splitlines()[1:]]
+    dates = [line.split(",")[1] for line in lines]
+    assert dates == [*sorted(date for date in dates if date), ""]
+
+
 def test_partition_by_month_replaces(spark, tmp_path):
     out = str(tmp_path / "por_mes")
     first = dict(ingestion.partition_by_month(_stored(spark, STORED), out).collect())
@@ -69,22 +77,6 @@ def test_treasury_report_writes_nothing_on_bad_date(spark, tmp_path):
     assert not os.path.exists(os.path.join(root, "2024-02-06"))
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
-    path = str(tmp_path / "ledger")
-    _stored(spark, STORED).write.parquet(path)
-    lines = [
-        (2, "2024-02-01", 2, "ingreso", "7.00", "PEN", "New", None),
-        (2, "2024-02-02", 2, "ingreso", "8.00", "PEN", "Newer", None),
-        (9, "2024-02-03", 1, "egreso", "bad", "PEN", "X", None),
-    ]
-    first = sorted(map(tuple, ingestion.upsert_movements(landed(spark, lines), path).collect()), key=str)
-    second = sorted(map(tuple, ingestion.upsert_movements(landed(spark, lines), path).collect()), key=str)
-    assert first == second
-    ids = sorted(r[0] for r in first)
-    assert ids == [1, 2, 3]
-    assert [r for r in first if r[0] == 2][0][4] == D("8.00")
-
-
 def test_all_or_nothing_load(spark, tmp_path):
     path = str(tmp_path / "ledger")
     _stored(spark, STORED[:1]).write.parquet(path)
@@ -149,7 +141,11 @@ def _stream_case(spark, tmp_path, job_cls, **extra):
 
 def test_stream_running_balance_equals_batch_after_restart(spark, tmp_path):
     job, clean = _stream_case(spark, tmp_path, landed_stream.StreamRunningBalance)
-    assert sorted(job.result().collect()) == sorted(landed_reports.daily_report(clean).collect())
+    want = sorted(landed_reports.daily_report(clean).collect())
+    assert sorted(job.result().collect()) == want
+    stored = job.results.state()
+    assert sorted(job.results.read_parts(stored["reporte_diario"], landed_reports.daily_report(clean).schema).collect()) == want
+    assert len(stored["flujo_diario"]) <= 2  # earlier snapshots are dropped
 
 
 def test_stream_alerts_withdrawn_by_later_files(spark, tmp_path):
@@ -165,8 +161,11 @@ def test_stream_late_rows_quarantined(spark, tmp_path):
 
 
 def test_stream_ingest_sets_aside_resent_ids(spark, tmp_path):
-    base = _stored(spark, STORED[:1])
-    job, clean = _stream_case(spark, tmp_path, landed_stream.StreamIngestMovements,
-                              base_ledger=base, appended_dir=str(tmp_path / "anexo"))
+    ledger = ledger_store.store_ledger(_stored(spark, STORED[:1]), str(tmp_path / "tablas"))
+    job, clean = _stream_case(spark, tmp_path, landed_stream.StreamIngestMovements, ledger=ledger)
+    assert sorted(r.id_movimiento for r in job.result().collect()) == [3, 4]
+    assert sorted(r.id_movimiento for r in ledger.read("movimientos", LEDGER_SCHEMA).collect()) == [1, 3, 4]
+    rows = clean.where("id_movimiento = 4")
+    ledger_store.append_movements(ledger, rows, f"{job.name}2")  # the last batch once more
     assert sorted(r.id_movimiento for r in job.result().collect()) == [3, 4]
     assert sorted((r.id_movimiento is None, r.id_movimiento) for r in job.conflicts().collect()) == [(False, 1), (True, None)]
