@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.llm.workspace import drawn
+
 KINDS = ("email", "ip", "card", "phone")
 
 SAMPLE_ROWS = 20_000
@@ -160,9 +162,8 @@ def fit_spans(docs: DataFrame, text: str = "text", order: str = "doc_id") -> Spa
 
     If the strict patterns accept no proposed span or all of them, nothing is ever added.
     """
-    likely = docs.where(F.col(text).rlike("[0-9]|@|[(\\[]at[)\\]]")).select(F.xxhash64(order).alias("rank"), F.col(text).alias("text"))
-    share = min(1.0, SAMPLE_ROWS / max(likely.count(), 1))
-    fit = (F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000)) & (F.pmod("rank", F.lit(2)) == 0)
+    likely = docs.where(F.col(text).rlike("[0-9]|@|[(\\[]at[)\\]]")).select(F.col(order).alias("order"), F.col(text).alias("text"))
+    fit = drawn("order", likely.count(), SAMPLE_ROWS) & (F.pmod(F.xxhash64("order"), F.lit(2)) == 0)
     confirmed = F.exists("strict", lambda s: (s["start"] <= F.col("span.start")) & (s["stop"] >= F.col("span.stop")))
 
     def judged(texts: DataFrame) -> DataFrame:

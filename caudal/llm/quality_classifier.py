@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.text_hashes import text_slices, word_hashes
+from caudal.llm.workspace import drawn
 
 BUCKETS = 512
 """Buckets of hashed byte pairs."""
@@ -112,17 +113,19 @@ def estimated_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 def fit_quality(positives: DataFrame, unlabelled: DataFrame, text: str = "text", order: str = "doc_id") -> QualityModel:
     """Fit on about ``SAMPLE_ROWS`` rows of either table, drawn by a hash of ``order``.
 
-    Without any row on either side every text scores the same.
+    Without any row on either side every text scores the same.  A table with
+    rows whose sample is empty is an error.
     """
     samples = []
     for rows in (positives, unlabelled):
-        share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
-        drawn = rows.where(F.pmod(F.xxhash64(order), F.lit(1_000_000)) < int(share * 1_000_000))
-        found = drawn.select(F.lit(True).alias("positive"), F.col(text).alias("text")).mapInArrow(
+        count = rows.count()
+        found = rows.where(drawn(order, count, SAMPLE_ROWS)).select(F.lit(True).alias("positive"), F.col(text).alias("text")).mapInArrow(
             _featured, "positive boolean, features binary"
         )
         blob = b"".join(bytes(r.features) for r in found.select("features").toLocalIterator())
         samples.append(np.frombuffer(blob, dtype=np.float32).reshape(-1, FEATURES).astype(np.float64))
+        if count and not len(samples[-1]):
+            raise ValueError(f"No row was drawn from a table of {count} rows")
     good, mixed = samples
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1), 0.5)

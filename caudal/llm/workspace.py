@@ -25,6 +25,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drawn(order: str | Column, rows: int, wanted: int) -> Column:
+    """Whether a row is in a sample of about ``wanted`` of ``rows`` rows, by the whole 64-bit hash of ``order``.
+
+    A table of at most ``wanted`` rows is taken whole, and no table is too large to give a sample.
+    """
+    if rows <= wanted:
+        return F.lit(True)
+    return F.xxhash64(order) < F.lit(wanted * 2**64 // rows - 2**63)
+
+
 LAST_LINKS = 20_000
 """Links that one task joins at the end; more are contracted further by all tasks first."""
 

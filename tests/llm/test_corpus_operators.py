@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -324,8 +325,7 @@ def test_numbers_of_single_digits_are_proposed(spark):
 def test_the_threshold_covers_texts_outside_the_sample(spark, monkeypatch):
     # Outside the sample every address is written in a way that the strict patterns don't confirm.
     monkeypatch.setattr(personal_data, "SAMPLE_ROWS", 200)
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 100_000
-    text = F.when(drawn, F.format_string("see j%d@host.org or 1234567 now", "id")).otherwise(F.format_string("see j%d (at) host.org now", "id"))
+    text = F.when(workspace.drawn("id", 2000, 200), F.format_string("see j%d@host.org or 1234567 now", "id")).otherwise(F.format_string("see j%d (at) host.org now", "id"))
     table = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"))
     assert personal_data.fit_spans(table.where(F.col("text").contains("@"))).threshold < float("inf")
     model = personal_data.fit_spans(table)
@@ -365,6 +365,36 @@ def test_quality_is_learnt_without_bad_examples(spark):
     assert quality_classifier.fit_quality(table.limit(0), table).prior == 0.5
 
 
+def test_samples_of_tables_of_any_size(spark):
+    ids = spark.range(100_000)
+    assert 800 < ids.where(workspace.drawn("id", 100_000, 1000)).count() < 1200
+    assert ids.where(workspace.drawn("id", 500, 1000)).count() == 100_000
+    # A table of a trillion rows, of which these are a part, still gives its share.
+    rare = ids.where(workspace.drawn("id", 10**12, 10**8)).collect()
+    assert rare and len(rare) < 40
+
+
+def test_a_small_sample_still_learns(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SAMPLE_ROWS", 20)
+    table = spark.createDataFrame([(k, " ".join(words(k, 30))) for k in range(2000)], "doc_id long, text string")
+    assert quality_classifier.fit_quality(table, table).weights.any()
+    monkeypatch.setattr(quality_classifier, "drawn", lambda *args: F.lit(False))
+    with pytest.raises(ValueError, match="No row was drawn"):
+        quality_classifier.fit_quality(table, table)
+
+
+def test_words_are_remembered_and_forgotten_without_changing_ids(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(packing, "CACHED_WORDS", 40)
+    encoder = packing.WordEncoder(path)
+    texts = [text for _, text in ODD] + ["a  b", " a", "a ", "x\ny z", "</s> it's"] + [" ".join(words(k, 30)) for k in range(40)]
+    for at in range(0, len(texts), 7):
+        step = texts[at:at + 7]
+        ids, sizes = encoder(pa.array(step, pa.string()))
+        want = [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for t in step]
+        assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_checksums_of_pieces_match_their_ids(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack(docs, path).select("ids", F.crc32("ids").alias("crc")).collect()
