@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,20 @@ def treasury_report(spark: SparkSession, landed: DataFrame, catalog: DataFrame,
     clean = clean_ledger(classified, catalog)
     daily = kept_table(daily_totals(clean), "totales_diarios")
     run_dir = f"{out_root.rstrip('/')}/{run_date}"
-    counts = []
-    for name, (df, order) in report_sheets(clean, daily).items():
-        path = f"{run_dir}/{name}"
+
+    def write(sheet: tuple[str, tuple[DataFrame, list]]) -> tuple[str, int]:
+        name, (df, order) = sheet
         if order:
-            write_sorted(df, path, order)
+            write_sorted(df, f"{run_dir}/{name}", order)
         else:
-            write_dataset(df, path)
-        counts.append((name, written_rows(spark, path)))
-    write_dataset(summary_from_daily(daily), f"{run_dir}/_resumen_ejecutivo")
-    write_dataset(cleaning_audit(classified), f"{run_dir}/_auditoria_limpieza")
+            write_dataset(df, f"{run_dir}/{name}")
+        return name, written_rows(spark, f"{run_dir}/{name}")
+
+    sheets = report_sheets(clean, daily)
+    extra = {"_resumen_ejecutivo": (summary_from_daily(daily), []), "_auditoria_limpieza": (cleaning_audit(classified), [])}
+    # The datasets don't depend on each other, and most are too small to fill a cluster.
+    with ThreadPoolExecutor(len(sheets) + len(extra)) as pool:
+        counts = list(pool.map(write, {**sheets, **extra}.items()))[:len(sheets)]
     return spark.createDataFrame(counts, "hoja string, filas bigint")
 
 
