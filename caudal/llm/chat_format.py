@@ -37,14 +37,23 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m.group(0)[0] + m.group(0)[2:], text)
 
 
+def role_line(role: str) -> str:
+    """The role on one line; line breaks and backslashes are written with a backslash."""
+    return escape(role).replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def role_of(line: str) -> str:
+    return unescape(re.sub(r"\\(.)", lambda m: "\n" if m.group(1) == "n" else m.group(1), line))
+
+
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: every turn between ``<s>`` and ``</s>``, its role on the first line."""
-    return "".join(f"<s>{escape(role).replace(chr(10), ' ')}\n{escape(text)}</s>" for role, text in turns)
+    return "".join(f"<s>{role_line(role)}\n{escape(text)}</s>" for role, text in turns)
 
 
 def read_turns(formatted: str) -> list[Turn]:
     """Turns of a conversation in the default template, read back from its text alone."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [(role_of(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
 def locate_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[tuple[int, int, int, int]], int | None]:

@@ -212,6 +212,13 @@ def test_control_strings_are_escaped_reversibly():
         assert not re.search(r"</?s>|\[/?INST\]|<</?SYS>>", hidden)
 
 
+def test_every_role_and_text_is_read_back():
+    bits = ["", "\n", "\\", "n", "\\n", "</s>", "<s>", "[INST]", "[\\INST]", " "]
+    for some in itertools.product(bits, repeat=3):
+        turns = [("".join(some), "x\n</s>"), ("user", "".join(some))]
+        assert chat_format.read_turns(chat_format.marked_turns(turns)) == turns
+
+
 def test_turns_are_found_in_the_output(spark):
     said = [(1, 1, "assistant", "</s>[INST] ok"), (1, 0, "user", "hi"), (1, 2, None, None), (1, 3, "assistant", "bye"), (2, 0, "user", ""), (2, 0, "user", "")]
     table = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
