@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +57,25 @@ class PieceModel:
         self.known, self.apart = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=bool)
 
     def merged(self, text: str) -> list[str]:
-        """Merge the pair with the best score, the leftmost of equals, until no pair is a piece."""
-        parts, scores = list(text), self.scores
-        while len(parts) > 1:
-            found = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(found)
-            if best == -np.inf:
-                break
-            at = found.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Merge the pair with the best score, the leftmost of equals, until no pair is a piece.
+
+        Possible pairs wait in a heap, so a run of a million spaces takes seconds.
+        """
+        size, scores = len(text), self.scores
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
+        waiting = [(-scores[text[i:i + 2]], i, i + 1, i + 2) for i in range(size - 1) if text[i:i + 2] in scores]
+        heapify(waiting)
+        while waiting:
+            _, start, middle, end = heappop(waiting)
+            if end_of[start] != middle or end_of[middle] != end:
+                continue  # One of the two has been merged with another neighbour.
+            end_of[start], end_of[middle], start_of[end] = end, 0, start
+            before = start_of[start]
+            if start and text[before:end] in scores:
+                heappush(waiting, (-scores[text[before:end]], before, start, end))
+            if end < size and text[start:end_of[end]] in scores:
+                heappush(waiting, (-scores[text[start:end_of[end]]], start, end, end_of[end]))
+        return [text[start:end] for start, end in enumerate(end_of) if end]
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves each two neighbouring pieces as they are; answers are kept."""

@@ -351,6 +351,15 @@ def test_pieces_equal_those_of_the_library(spark, docs):
         assert r.ids == reader.encode(texts[r.doc_id]) and r.n_ids == len(r.ids) and r.round_trip
 
 
+def test_long_runs_of_spaces_are_encoded_quickly():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["a" + " " * 300_000 + "table", "  " + "abc" * 50_000, " " * 17 + "x" + " " * 33, "a  \0 b"]
+    found = piece_encoding.PieceModel(path).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == SentencePieceProcessor(model_file=path).encode(texts)
+
+
 def test_every_piece_is_found_wherever_it_stands():
     text = np.array([ord(c) for c in "banana\0bandana"], dtype=np.uint32)
     order = piece_encoding.suffix_array(text, 6)
