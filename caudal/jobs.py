@@ -281,6 +281,14 @@ def cash_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.cash_book(_ledger(spark, data_dir))
 
 
+def liquidity_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.liquidity_holding_periods(_ledger(spark, data_dir))
+
+
+def double_booked_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.double_booked_movements(_ledger(spark, data_dir))
+
+
 def product_flow_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.product_flow_as_named(_ledger(spark, data_dir), tables.read_table(spark, data_dir, "productos_vigencia"))
 

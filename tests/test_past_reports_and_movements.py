@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -108,6 +109,53 @@ def test_cash_book_over_blocks(spark, block_ids):
     ])
 
 
+def small_ledger(spark, seed, count):
+    """Movements of few payers and amounts, so that many agree; some repeat, lack a field or are worth nothing."""
+    draw = random.Random(seed)
+    rows = [(
+        draw.randrange(1, count), DAY + dt.timedelta(draw.randrange(40)), draw.choice([1, 1, 1, 2, None]), draw.choice(["ingreso", "egreso"] * 5 + ["x", None]),
+        D(draw.choice(["0.01", "5.00", "5.00", "7.30", "0.00", "-5.00"])), draw.choice(["PEN"] * 9 + [None]), draw.choice(["Straße 1", " STRASSE  1", "Alfa", None]), None,
+    ) for _ in range(count)]
+    rows += rows[:9]
+    return rows, spark.createDataFrame(rows, LEDGER_SCHEMA)
+
+
+@pytest.mark.parametrize("block_ids, within_days", [(1, 7), (40, 7), (10**6, 2)])
+def test_payments_booked_again(spark, block_ids, within_days):
+    rows, table = small_ledger(spark, block_ids, 300)
+    whole = [r for r in rows if None not in r[:7] and r[4] > 0]
+
+    def payment(r):
+        return r[2:6], " ".join(r[6].split()).casefold()
+
+    want = []
+    for r in whole:
+        lower = [o[0] for o in whole if o[0] < r[0] and payment(o) == payment(r) and abs((o[1] - r[1]).days) <= within_days]
+        if lower:
+            want.append((r[0], r[1], r[3], r[4], r[5], r[2], r[6], max(lower)))
+    assert want and as_rows(quality.double_booked_movements(table, within_days, block_ids).collect()) == as_rows(want)
+
+
+@pytest.mark.parametrize("block_ids, block_amount", [(1, 1), (40, 20), (10**6, 10**9)])
+def test_money_is_matched_first_in_first_out(spark, block_ids, block_amount):
+    rows, table = small_ledger(spark, block_ids, 300)
+    queues = {}
+    for r in sorted((r for r in rows if None not in r[:7] and r[4] > 0 and r[3] != "x"), key=lambda r: (r[1], r[0], r[4])):
+        queues.setdefault((r[6], r[2], r[5]), {"ingreso": [], "egreso": []})[r[3]].append([r[0], r[1], r[4]])
+    want = []
+    for key, sides in queues.items():
+        while sides["ingreso"] or sides["egreso"]:
+            came, went = (side[0] if side else [None, None, D("Infinity")] for side in (sides["ingreso"], sides["egreso"]))
+            amount = min(came[2], went[2])
+            want.append((*key, *came[:2], *went[:2], amount, (went[1] - came[1]).days if came[1] and went[1] else None))
+            for one, side in ((came, sides["ingreso"]), (went, sides["egreso"])):
+                one[2] -= amount
+                if not one[2]:
+                    side.pop(0)
+    assert as_rows(movements.liquidity_holding_periods(table, block_ids, block_amount).collect()) == as_rows(want)
+    assert movements.liquidity_holding_periods(table.limit(0)).count() == 0
+
+
 def test_new_ids_lie_above_all_in_use(spark):
     lines = landed(spark, [(None, *DIRTY_LINES[0][1:]), (50, *DIRTY_LINES[1][1:]), (None, *DIRTY_LINES[2][1:])])
     stored = spark.createDataFrame([(70, DAY, 1, "ingreso", D("1.00"), "PEN", None, None)], LEDGER_SCHEMA)
