@@ -1,16 +1,8 @@
-"""Loading landed lines into the stored ledger, and rewriting or exporting it.
-
-The stored ledger is a Parquet dataset at a path.  Plain Parquet has no
-transactions, so each job here assumes a single writer and orders its writes
-so that a rerun never appends a line twice.  Work that must see one fixed
-result before writing (ids, rule findings, the merged ledger) is
-materialised once with ``DataFrame.checkpoint()`` into the cluster's shared
-checkpoint folder.
-"""
+"""What landed lines need before they enter the stored ledger (ids, rules, types), and copies of the ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +11,7 @@ from caudal.functions.money import parse_amount
 from caudal.functions.text import null_if_empty
 from caudal.operators.cleaning import classify_lines, last_valid_per_id
 from caudal.schema import CURRENCIES, DIRECTIONS, LANDED_ORDER, LEDGER_COLUMNS, LEDGER_SCHEMA, TEXT_WIDTHS
-from caudal.sinks.datasets import dataset_exists, read_csv_text, write_csv
+from caudal.sinks.datasets import read_csv_text, write_csv
 
 _SPACE = "[ ]"
 _TEXT = ("fecha", "tipo_operacion", "monto", "moneda", "contraparte", "descripcion")
@@ -66,13 +58,14 @@ def load_findings(lines: DataFrame, ledger: DataFrame, catalog: DataFrame) -> Da
     id_existente (already stored), fecha_invalida, monto_invalido,
     producto_inexistente, tipo_invalido, moneda_invalida, texto_largo.
     """
-    typed = _typed_for_load(lines)
     keyed = F.col("id_movimiento").isNotNull()
+    # Lines without an id match none; a number by line keeps them from meeting in one task.
+    typed = _typed_for_load(lines).withColumn("_parte", F.when(keyed, 0).otherwise(F.xxhash64(*LANDED_ORDER)))
     repeated = typed.where(keyed).groupBy("id_movimiento").agg(F.count(F.lit(1)).alias("_copias"))
     stored = ledger.where(F.col("id_movimiento").isNotNull()).select("id_movimiento").distinct().withColumn("_guardado", F.lit(True))
-    id_info = repeated.join(stored, "id_movimiento", "left")
+    id_info = repeated.join(stored, "id_movimiento", "left").withColumn("_parte", F.lit(0).cast("long"))
     products = catalog.where(F.col("producto_id").isNotNull()).select("producto_id").distinct().withColumn("_producto", F.lit(True))
-    checked = typed.join(id_info, "id_movimiento", "left").join(products, "producto_id", "left")
+    checked = typed.join(id_info, ["id_movimiento", "_parte"], "left").join(products, "producto_id", "left")
     widths = TEXT_WIDTHS["movimientos"]
     rules = [
         F.when(~keyed, F.lit("id_nulo")),
@@ -105,73 +98,6 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_movements(lines: DataFrame, ledger_path: str, catalog: DataFrame) -> DataFrame:
-    """All-or-nothing load: append every line to the ledger only when no line breaks a rule.
-
-    The findings are checkpointed before the decision, so the check and the
-    returned list are the same result.  Returns the findings (empty when the
-    lines were appended).
-    """
-    spark = lines.sparkSession
-    ledger = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
-    findings = load_findings(lines, ledger, catalog).checkpoint()
-    if findings.isEmpty():
-        typed_lines(lines).write.mode("append").parquet(ledger_path)
-    return findings
-
-
-OUTCOMES = "_resultados"
-"""Ending of the path, beside the manifest, that holds what was decided on each line."""
-
-
-def load_with_quarantine(lines: DataFrame, ledger_path: str, catalog: DataFrame,
-                         quarantine_path: str, manifest_path: str) -> DataFrame:
-    """Append passing lines, quarantine failing ones with all their rules, per file.
-
-    Files already in the manifest are skipped, so a rerun appends nothing
-    twice.  The outcome of every line is stored beside the manifest before the
-    ledger changes.  If a run stops before its files reach the manifest, the next
-    one takes their outcome from there and appends only what is still missing.
-    Returns (archivo, n_lineas, n_cargadas, n_rechazadas) for the files of
-    ``lines`` as recorded in the manifest.
-    """
-    spark = lines.sparkSession
-    manifest_schema = "archivo string, n_lineas bigint, n_cargadas bigint, n_rechazadas bigint"
-
-    def stored(path: str, schema) -> DataFrame:
-        """The dataset as it stands now; later writes to its path don't show."""
-        found = spark.read.schema(schema).parquet(path) if dataset_exists(spark, path) else spark.createDataFrame([], schema)
-        return found.checkpoint()
-
-    outcome_path = f"{manifest_path.rstrip('/')}{OUTCOMES}"
-    outcome_schema = T.StructType([*lines.schema.fields, T.StructField("reglas", T.ArrayType(T.StringType()))])
-    done = stored(manifest_path, manifest_schema).select("archivo")
-    decided = stored(outcome_path, outcome_schema).join(done, "archivo", "left_anti")
-    pending = lines.join(done, "archivo", "left_anti").join(decided.select("archivo").distinct(), "archivo", "left_anti")
-    ledger = spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
-    findings = load_findings(pending, ledger, catalog)
-    rules = findings.groupBy(*LANDED_ORDER).agg(F.sort_array(F.collect_set("regla")).alias("reglas"))
-    fresh = pending.join(rules, list(LANDED_ORDER), "left").select(*outcome_schema.names).checkpoint()
-    fresh.write.mode("append").parquet(outcome_path)
-    outcome = decided.unionByName(fresh)
-    # A passing line has an id that was in no other line and not in the ledger.
-    passing = outcome.where(F.col("reglas").isNull()).join(ledger.select("id_movimiento"), "id_movimiento", "left_anti").checkpoint()
-    if not passing.isEmpty():
-        typed_lines(passing).write.mode("append").parquet(ledger_path)
-    failing = outcome.where(F.col("reglas").isNotNull()).select(*LANDED_ORDER, "id_movimiento", "reglas")
-    failing = failing.join(stored(quarantine_path, failing.schema).select(*LANDED_ORDER), list(LANDED_ORDER), "left_anti").checkpoint()
-    if not failing.isEmpty():
-        failing.write.mode("append").parquet(quarantine_path)
-    per_file = outcome.groupBy("archivo").agg(
-        F.count(F.lit(1)).alias("n_lineas"),
-        F.count(F.when(F.col("reglas").isNull(), 1)).alias("n_cargadas"),
-        F.count(F.when(F.col("reglas").isNotNull(), 1)).alias("n_rechazadas"),
-    )
-    per_file.write.mode("append").parquet(manifest_path)
-    recorded = spark.read.schema(manifest_schema).parquet(manifest_path)
-    return recorded.join(lines.select("archivo").distinct(), "archivo", "left_semi")
-
-
 # ----------------------------------------------------------------------------
 # Upsert, partitioned rewrite and CSV export of the stored ledger
 # ----------------------------------------------------------------------------

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from caudal.functions.money import parse_amount
 from caudal.operators.cleaning import classify_lines, clean_ledger
-from caudal.plans import analytics, distribution, ingestion, quality
+from caudal.plans import analytics, distribution, ledger_store, quality
 from caudal.schema import LEDGER_SCHEMA
 from caudal.session import OUTPUT_ROOT_CONF, job_folder, output_root
-from caudal.streaming.landed_stream import DailyFlowState
+from caudal.sinks.versions import StoredTables
+from caudal.streaming.landed_stream import StreamDailyFlow
 from tests.fixtures import catalog, landed
 
 JAN = [dt.date(2024, 1, day) for day in range(1, 6)]
@@ -86,30 +87,27 @@ def test_branch_volumes(spark):
     assert found == {"007": (2, 1, D("5.00"), D("0.00")), None: (1, 1, D("0.00"), D("2.00"))}
 
 
-def test_a_load_stopped_after_the_append_is_completed(spark, tmp_path):
-    path, manifest = str(tmp_path / "ledger"), str(tmp_path / "m")
-    ledger(spark, [(JAN[0], "ingreso", "1", "A")]).write.parquet(path)
+def test_a_load_that_stops_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    store = ledger_store.store_ledger(ledger(spark, [(JAN[0], "ingreso", "1", "A")]), str(tmp_path))
     lines = landed(spark, [(30, "2024-03-01", 1, "ingreso", "1.00", "PEN", "A", None), (31, "2024-03-01", 1, "egreso", "2.00", "PEN", "A", None)])
-    lines_outcome = lines.withColumn("reglas", F.lit(None).cast("array<string>"))
-    lines_outcome.write.parquet(manifest + ingestion.OUTCOMES)
-    ingestion.typed_lines(lines.where("id_movimiento = 30")).write.mode("append").parquet(path)
-    found = ingestion.load_with_quarantine(lines, path, catalog(spark), str(tmp_path / "q"), manifest).collect()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTables, "publish", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt()))
+        ledger_store.load_with_quarantine(store, lines, catalog(spark))
+    assert [r.id_movimiento for r in store.read("movimientos", LEDGER_SCHEMA).collect()] == [0]
+    found = ledger_store.load_with_quarantine(store, lines, catalog(spark)).collect()
     assert [tuple(r)[1:] for r in found] == [(2, 2, 0)]
-    assert sorted(r.id_movimiento for r in spark.read.parquet(path).collect()) == [0, 30, 31]
+    assert sorted(r.id_movimiento for r in store.read("movimientos", LEDGER_SCHEMA).collect()) == [0, 30, 31]
 
 
 def test_an_unreadable_snapshot_fails_the_batch(spark, tmp_path):
-    delta = spark.createDataFrame(
-        [(JAN[0], "PEN", D(1), D(0), D(1), 1)],
-        "fecha date, moneda string, total_ingresos decimal(38,2), total_egresos decimal(38,2), flujo_neto decimal(38,2), n_operaciones bigint",
-    )
-    state = DailyFlowState(str(tmp_path / "s"))
-    state.advance(spark, delta, 0)
-    assert state.advance(spark, delta, 1).first().n_operaciones == 2
-    (tmp_path / "s" / "other=1").mkdir()
-    (tmp_path / "s" / "other=1" / "part-0.parquet").write_text("not a table")
+    job = StreamDailyFlow(spark, str(tmp_path / "entrada"), str(tmp_path / "s"), catalog(spark))
+    clean = clean_ledger(classify_lines(landed(spark, [(1, "2024-01-01", 1, "ingreso", "1.00", "PEN", "A", None)])), catalog(spark))
+    job.advance(clean, 0, {})
+    job.advance(clean, 1, {})
+    assert job.result().first().n_operaciones == 2
+    (tmp_path / "s" / "resultados" / job.results.state()["flujo_diario"]["1"] / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
-        state.advance(spark, delta, 2)
+        job.advance(clean, 2, {})
 
 
 def test_outputs_lie_beside_the_folders_of_applications(spark):

@@ -78,27 +78,29 @@ def test_treasury_report_writes_nothing_on_bad_date(spark, tmp_path):
 
 
 def test_all_or_nothing_load(spark, tmp_path):
-    path = str(tmp_path / "ledger")
-    _stored(spark, STORED[:1]).write.parquet(path)
+    store = ledger_store.store_ledger(_stored(spark, STORED[:1]), str(tmp_path / "ledger"))
     good = [(20, "2024-03-01", 1, "ingreso", " 1.50 ", "PEN", "A", "ok")]
     bad = good + [(21, "2024-03-01", 99, "Ingreso", "x", "EUR", "A" * 51, None)]
-    findings = ingestion.load_movements(landed(spark, bad), path, catalog(spark)).collect()
+    findings = ledger_store.load_movements(store, landed(spark, bad), catalog(spark)).collect()
     assert {r.regla for r in findings} == {"producto_inexistente", "tipo_invalido", "monto_invalido", "moneda_invalida", "texto_largo"}
-    assert spark.read.parquet(path).count() == 1
-    assert ingestion.load_movements(landed(spark, good), path, catalog(spark)).count() == 0
-    assert spark.read.parquet(path).where("id_movimiento = 20").first().monto == D("1.50")
+    assert store.read("movimientos", LEDGER_SCHEMA).count() == 1
+    assert ledger_store.load_movements(store, landed(spark, good), catalog(spark)).count() == 0
+    assert store.read("movimientos", LEDGER_SCHEMA).where("id_movimiento = 20").first().monto == D("1.50")
+    again = ledger_store.load_movements(store, landed(spark, good), catalog(spark)).collect()
+    assert [r.regla for r in again] == ["id_existente"]
 
 
 def test_quarantine_load_rerun_appends_nothing_twice(spark, tmp_path):
-    path = str(tmp_path / "ledger")
-    _stored(spark, STORED[:1]).write.parquet(path)
+    store = ledger_store.store_ledger(_stored(spark, STORED[:1]), str(tmp_path / "ledger"))
     lines = landed(spark, [(30, "2024-03-01", 1, "ingreso", "1.00", "PEN", "A", None),
-                           (31, "2024-03-01", 1, "egreso", "oops", "PEN", "A", None)])
-    args = (path, catalog(spark), str(tmp_path / "q"), str(tmp_path / "m"))
-    first = ingestion.load_with_quarantine(lines, *args).collect()
-    second = ingestion.load_with_quarantine(lines, *args).collect()
-    assert [tuple(r)[1:] for r in first] == [(2, 1, 1)] and [tuple(r)[1:] for r in second] == [(2, 1, 1)]
-    assert spark.read.parquet(path).count() == 2
+                           (31, "2024-03-01", 1, "egreso", "oops", "PEN", "A", None),
+                           (None, "2024-03-01", 1, "egreso", "1.00", "PEN", "A", None)])
+    first = ledger_store.load_with_quarantine(store, lines, catalog(spark)).collect()
+    second = ledger_store.load_with_quarantine(store, lines, catalog(spark)).collect()
+    assert [tuple(r)[1:] for r in first] == [(3, 1, 2)] and [tuple(r)[1:] for r in second] == [(3, 1, 2)]
+    assert store.read("movimientos", LEDGER_SCHEMA).count() == 2
+    aside = store.read(ledger_store.QUARANTINE, ledger_store.QUARANTINE_SCHEMA).collect()
+    assert {(r.id_movimiento, r.monto, *r.reglas) for r in aside} == {(31, "oops", "monto_invalido"), (None, "1.00", "id_nulo")}
 
 
 def _land(folder, name, lines, arrived, seq):
