@@ -3,9 +3,9 @@
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  They miss what is written unusually, such as two card numbers in
 a row or "name (at) host.org".  So generous patterns propose further, overlapping spans,
-boosted trees judge them by format and context, and those above a calibrated
-threshold are added.  The trees learn what the strict patterns accept, and are
-applied as one Spark expression.
+boosted trees judge them by format and context, and those above the calibrated
+threshold of their kind are added.  The trees learn from strict finds that are written
+anew in unusual ways within their own texts, and are applied as one Spark expression.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ SAMPLE_ROWS = 20_000
 """About how many texts with a digit or an @ the trees are drawn from; half of them are for the fit."""
 
 PRECISION = 0.95
-"""Share of a score's spans that strict patterns must confirm on texts kept from the fit."""
+"""Share of a kind's accepted spans that must be right on texts kept from the fit, where every find is written anew."""
 
 # A run of name characters or digits is entered at its start or where the last match ended.
 # Any later start fails as the first did, so this finds the same spans in linear time.
@@ -40,7 +40,15 @@ GENEROUS = {
     "number": r"(?<![0-9A-Za-z.])[0-9](?:[.-]?[0-9]){6,}+(?![A-Za-z])",
     "dialled": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,3}?(?![0-9])",
     "grouped": r"(?<![0-9A-Za-z])[(+]?[0-9](?:[ ().-]{0,2}[0-9]){8,18}+(?![0-9A-Za-z])",
+    "bracketed": r"(?<![0-9])[0-9]{1,3}(?:(?:\[\.\]|\(\.\))[0-9]{1,3}){3}(?![0-9])",
 }
+UNUSUAL = {
+    "email": [("@", " (at) "), ("@", "[at]"), ("@", " @ "), (r"\.(?=[^.@]*$)", " (dot) ")],
+    "ip": [(r"\.", "[.]"), (r"\.", "(.)")],
+    "card": [("[ -]?([0-9]{4})[ -]?(?=[0-9])", "$1."), ("[ -]?([0-9]{4})[ -]?(?=[0-9])", "$1  "), ("[ -]", "")],
+    "phone": [(r"^\+", "00"), (r"^\+", ""), ("[ ().-]+", "."), ("[ ().-]+", "")],
+}
+"""Other ways to write each kind, as a pattern and what takes its place."""
 LABELS = r"(?i)(?:mail|phone|tel|mobile|call|fax|card|visa|account|address|\bip\b)[^\n]{0,12}$"
 """A word that announces personal data just before it."""
 
@@ -116,7 +124,7 @@ def proposed_spans(text: Column) -> Column:
         before = F.substring(text, F.greatest(span["start"] - 29, F.lit(1)), F.least(span["start"], F.lit(30)))
         dots = F.length(hit) - F.length(F.replace(hit, F.lit("."), F.lit("")))
         email = span["kind"] == "address"
-        small = hit.rlike(r"^(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}\z")
+        small = F.regexp_replace(hit, r"[\[\]()]", "").rlike(r"^(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}\z")
         order = F.when(email, 0).when(small, 1).when(F.length(digits) >= 14, 2).otherwise(3)
         values = {
             "chars": F.length(hit), "digits": F.length(digits), "groups": F.size(F.split(hit, "[^0-9]+")), "dots": dots,
@@ -133,12 +141,52 @@ def proposed_spans(text: Column) -> Column:
     return F.transform(found, described)
 
 
+def _unusual(span: Column) -> Column:
+    """The span's text in one of the other ways to write its kind, by its hash, or as it is."""
+    choice = F.xxhash64(span["hit"], span["start"])
+    written = span["hit"]
+    for kind, ways in UNUSUAL.items():
+        for k, (pattern, new) in enumerate(ways):
+            chosen = (span["kind"] == kind) & (F.pmod(choice, F.lit(len(ways) + 1)) == k)
+            written = F.when(chosen, F.regexp_replace(span["hit"], pattern, new)).otherwise(written)
+    return written
+
+
+def written_anew(text: str, spans: str) -> Column:
+    """``text`` with its spans written in unusual ways, and ``planted``, where they are now.
+
+    Of spans that overlap only the first is written anew and counts.
+    """
+    planted = "array<struct<start: int, stop: int, kind_order: int>>"
+    rewritten = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind_order"].alias("kind_order"), _unusual(s).alias("new")))
+
+    def add(done: Column, span: Column) -> Column:
+        start = done["size"] + span["start"] - done["at"]
+        stop = start + F.length(span["new"])
+        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        place = F.struct(start.alias("start"), stop.alias("stop"), span["kind_order"].alias("kind_order"))
+        return F.when(span["start"] < done["at"], done).otherwise(F.struct(
+            span["stop"].alias("at"), stop.alias("size"), F.concat(done["parts"], F.array(gap, span["new"])).alias("parts"),
+            F.concat(done["planted"], F.array(place)).cast(planted).alias("planted"),
+        ))
+
+    none = F.struct(
+        F.lit(0).alias("at"), F.lit(0).alias("size"), F.array().cast("array<string>").alias("parts"), F.array().cast(planted).alias("planted")
+    )
+    return F.aggregate(rewritten, none, add, lambda done: F.struct(
+        F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))).alias("text"), done["planted"].alias("planted"),
+    ))
+
+
 @dataclass
 class SpanModel:
-    """Boosted trees as nested (feature, threshold, left, right) or leaf values, and the least score to accept."""
+    """Boosted trees as nested (feature, threshold, left, right) or leaf values, and the least score to accept for each kind."""
 
     trees: list
-    threshold: float
+    thresholds: list[float]
+
+    def accepts(self, span: Column) -> Column:
+        return self.score(span) >= F.element_at(F.array(*map(F.lit, self.thresholds)), span["kind_order"] + 1)
 
     def score(self, span: Column) -> Column:
         def grown(node) -> Column:
@@ -158,36 +206,40 @@ def _tree(node, weight: float):
 
 
 def fit_spans(docs: DataFrame, text: str = "text", order: str = "doc_id") -> SpanModel:
-    """Fit on half of about ``SAMPLE_ROWS`` texts drawn by a hash of ``order``, and calibrate on all other texts.
+    """Fit on half of about ``SAMPLE_ROWS`` texts drawn by a hash of ``order``, and calibrate each kind on all other texts.
 
-    If the strict patterns accept no proposed span or all of them, nothing is ever added.
+    In all of them the strict finds are written anew.  A proposed span is right
+    if it is one of these, with its kind and its ends.  If no proposed span is
+    right or all are, nothing is ever added.
     """
     likely = docs.where(F.col(text).rlike("[0-9]|@|[(\\[]at[)\\]]")).select(F.col(order).alias("order"), F.col(text).alias("text"))
     fit = drawn("order", likely.count(), SAMPLE_ROWS) & (F.pmod(F.xxhash64("order"), F.lit(2)) == 0)
-    confirmed = F.exists("strict", lambda s: (s["start"] <= F.col("span.start")) & (s["stop"] >= F.col("span.stop")))
+    right = F.exists("planted", lambda p: (p["kind_order"] == F.col("span.kind_order")) & (p["start"] == F.col("span.start")) & (p["stop"] == F.col("span.stop")))
 
     def judged(texts: DataFrame) -> DataFrame:
-        spans = texts.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
-        return spans.select("strict", F.explode("proposed").alias("span")).select(confirmed.cast("double").alias("label"), "span")
+        anew = texts.select("text", strict_spans(F.col("text")).alias("strict")).select(written_anew("text", "strict").alias("anew"))
+        spans = anew.select("anew.text", "anew.planted").select("planted", F.explode(proposed_spans(F.col("text"))).alias("span"))
+        return spans.select(right.cast("double").alias("label"), "span")
 
+    never = [float("inf")] * len(KINDS)
     rows = judged(likely.where(fit)).cache()
     try:
         if {r.label for r in rows.select("label").distinct().collect()} != {0.0, 1.0}:
-            return SpanModel([], float("inf"))
+            return SpanModel([], never)
         flat = rows.select("label", *(F.col(f"span.{name}") for name in FEATURES))
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(flat)
         fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=5).fit(vectors.select("label", "features"))
         trees = [_tree(tree._call_java("rootNode"), weight) for tree, weight in zip(fitted.trees, fitted.treeWeights)]
-        model = SpanModel(trees, float("inf"))
-        scores = judged(likely.where(~fit)).groupBy(F.round(model.score(F.col("span")), 2).alias("score")).agg(
+        model = SpanModel(trees, never)
+        scores = judged(likely.where(~fit)).groupBy("span.kind_order", F.round(model.score(F.col("span")), 2).alias("score")).agg(
             F.sum("label").alias("good"), F.count("*").alias("all")
         )
-        good = total = 0
+        counts = {order: [0, 0] for order in range(len(KINDS))}
         for row in scores.orderBy(F.desc("score")).collect():
-            good, total = good + row.good, total + row["all"]
-            if good < PRECISION * total:
-                break
-            model.threshold = row.score - 0.005
+            count = counts[row.kind_order]
+            count[0], count[1] = count[0] + row.good, count[1] + row["all"]
+            if count[0] >= PRECISION * count[1]:
+                model.thresholds[row.kind_order] = row.score - 0.005
         return model
     finally:
         rows.unpersist()
@@ -208,7 +260,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 
     def added(span: Column) -> Column:
         apart = F.forall("strict_spans", lambda s: (s["stop"] <= span["start"]) | (s["start"] >= span["stop"]))
-        return apart & (model.score(span) >= model.threshold)
+        return apart & model.accepts(span)
 
     plain = F.transform(F.filter("_proposed", added), lambda s: F.struct(*(s[n].alias(n) for n in ("start", "kind_order", "stop", "kind", "hit"))))
     both = F.array_sort(F.array_distinct(F.concat("strict_spans", plain.cast(SPAN))))

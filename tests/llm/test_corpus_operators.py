@@ -334,9 +334,42 @@ def test_the_threshold_covers_texts_outside_the_sample(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "SAMPLE_ROWS", 200)
     text = F.when(workspace.drawn("id", 2000, 200), F.format_string("see j%d@host.org or 1234567 now", "id")).otherwise(F.format_string("see j%d (at) host.org now", "id"))
     table = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"))
-    assert personal_data.fit_spans(table.where(F.col("text").contains("@"))).threshold < float("inf")
+    assert personal_data.fit_spans(table.where(F.col("text").contains("@"))).thresholds[0] < float("inf")
     model = personal_data.fit_spans(table)
-    assert model.trees and model.threshold == float("inf")
+    assert model.trees and model.thresholds == [float("inf")] * 4
+
+
+def test_unusual_spellings_are_found_in_new_texts(spark):
+    # Addresses and numbers are made up.  The model only sees usual spellings, beside numbers that mean nothing.
+    dice = np.random.default_rng(3)
+
+    def card():
+        digits = [4, *dice.integers(0, 10, 14)]
+        total = sum(d if k % 2 else (2 * d if d < 5 else 2 * d - 9) for k, d in enumerate(digits))
+        return "".join(map(str, [*digits, -total % 10]))
+
+    def drawn_items():
+        digits = "".join(map(str, dice.integers(1, 10, 9)))
+        return f"ana{dice.integers(999)}", ".".join(map(str, dice.integers(1, 256, 4))), card(), digits
+
+    usual = []
+    for name, ip, number, digits in (drawn_items() for _ in range(600)):
+        noise = "".join(map(str, dice.integers(1, 10, dice.integers(8, 19))))
+        usual.append(f"Write to {name}@host.org from {ip} or pay by card {number}. Order {noise} is open. Phone: +51 {digits}")
+    model = personal_data.fit_spans(spark.createDataFrame(list(enumerate(usual)), "doc_id long, text string"))
+    texts, wanted = [], []
+    for name, ip, number, digits in (drawn_items() for _ in range(100)):
+        grouped = ".".join(number[k:k + 4] for k in range(0, 16, 4))
+        items = [("email", f"{name} (at) host.org"), ("ip", ip.replace(".", "[.]")), ("card", grouped), ("phone", f"0051 {digits}")]
+        noise = "".join(map(str, dice.integers(1, 10, dice.integers(8, 19))))
+        texts.append("Write to {} from {} or pay by card {}. Order {} is open. Phone: {}".format(*(t for _, t in items[:3]), noise, items[3][1]))
+        wanted.append(set(items))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {(s.kind, s.hit) for s in r.personal_spans} for r in personal_data.find_personal_data(table, model).collect()}
+    for kind in personal_data.KINDS:
+        got = [(k, item) for k, items in found.items() for item in items if item[0] == kind]
+        hits = sum(item in wanted[k] for k, item in got)
+        assert hits >= 90 and hits >= 0.9 * len(got), (kind, hits, len(got))
 
 
 def test_pieces_equal_those_of_the_library(spark, docs):
