@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
@@ -84,9 +85,14 @@ def read_record(member: bytes) -> dict:
     }
 
 
+def opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the path in it.  Spark's names for S3, such as ``s3a``, mean the same store."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def _written(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = opened(folder)
         # A name of its own for every attempt: files of lost attempts are never referred to.
         name, stream, at = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
@@ -195,7 +201,7 @@ def find_captures(index: CaptureIndex, urls: DataFrame, url: str = "url") -> Dat
 
 def _fetched(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = opened(folder)
         name, source = None, None
         for batch in batches:
             rows = []

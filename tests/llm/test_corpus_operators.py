@@ -323,6 +323,12 @@ def test_strict_spans_and_learnt_ones(spark):
     assert personal_data.fit_spans(table.limit(0)).trees == []
 
 
+def test_archives_open_in_the_checkpoint_folder_of_an_object_store():
+    # The bucket is made up; naming its region keeps the test from looking it up.
+    store, path = warc_archive.opened("s3a://bucket/checkpoints/pages?region=us-east-1")
+    assert store.type_name == "s3" and path == "bucket/checkpoints/pages"
+
+
 def test_numbers_of_single_digits_are_proposed(spark):
     table = spark.createDataFrame([("Call 5-5-5-1-2-3-4-5-6-7 now",)], "text string")
     found = table.select(personal_data.proposed_spans(F.col("text")).alias("spans")).first().spans
