@@ -10,6 +10,7 @@ from caudal.functions.dates import month_label, try_parse_iso_date
 from caudal.functions.money import parse_amount
 from caudal.functions.text import null_if_empty
 from caudal.operators.cleaning import classify_lines, last_valid_per_id
+from caudal.operators.shares import shared_by_key
 from caudal.schema import CURRENCIES, DIRECTIONS, LANDED_ORDER, LEDGER_COLUMNS, LEDGER_SCHEMA, TEXT_WIDTHS
 from caudal.sinks.datasets import read_csv_text, write_csv
 
@@ -61,7 +62,8 @@ def load_findings(lines: DataFrame, ledger: DataFrame, catalog: DataFrame) -> Da
     keyed = F.col("id_movimiento").isNotNull()
     # Lines without an id match none; a number by line keeps them from meeting in one task.
     typed = _typed_for_load(lines).withColumn("_parte", F.when(keyed, 0).otherwise(F.xxhash64(*LANDED_ORDER)))
-    repeated = typed.where(keyed).groupBy("id_movimiento").agg(F.count(F.lit(1)).alias("_copias"))
+    ids = shared_by_key(lines.where(keyed).select("id_movimiento"), "id_movimiento")
+    repeated = ids.groupBy("id_movimiento").agg(F.count(F.lit(1)).alias("_copias"))
     stored = ledger.where(F.col("id_movimiento").isNotNull()).select("id_movimiento").distinct().withColumn("_guardado", F.lit(True))
     id_info = repeated.join(stored, "id_movimiento", "left").withColumn("_parte", F.lit(0).cast("long"))
     products = catalog.where(F.col("producto_id").isNotNull()).select("producto_id").distinct().withColumn("_producto", F.lit(True))
