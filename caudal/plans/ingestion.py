@@ -106,7 +106,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def upsert_batch(landed: DataFrame) -> DataFrame:
     """The batch of an upsert: the last valid landed line of each non-null id, typed."""
-    return last_valid_per_id(classify_lines(landed))
+    keyed = landed.where(F.col("id_movimiento").isNotNull())
+    return last_valid_per_id(classify_lines(shared_by_key(keyed, "id_movimiento")))
 
 
 def partition_by_month(ledger: DataFrame, out_path: str) -> DataFrame:
