@@ -171,3 +171,12 @@ def test_stream_ingest_sets_aside_resent_ids(spark, tmp_path):
     ledger_store.append_movements(ledger, rows, f"{job.name}2")  # the last batch once more
     assert sorted(r.id_movimiento for r in job.result().collect()) == [3, 4]
     assert sorted((r.id_movimiento is None, r.id_movimiento) for r in job.conflicts().collect()) == [(False, 1), (True, None)]
+
+
+def test_stream_deals_its_state_to_more_tasks_for_more_stored_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed_stream, "STATE_ROWS", 10)
+    ledger = ledger_store.store_ledger(_stored(spark, [(key, *STORED[0][1:]) for key in range(200)]), str(tmp_path / "ledger"))
+    job = landed_stream.StreamIngestMovements(spark, str(tmp_path / "landing"), str(tmp_path / "work"), catalog(spark), ledger=ledger)
+    assert job.state_tasks() >= 20
+    plan = landed_stream.first_lines(landed(spark, DIRTY_LINES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan
